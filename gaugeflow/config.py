@@ -19,6 +19,22 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings every job relies on.
+
+    * UTC session time zone, so calendar parts and day boundaries are UTC;
+    * Parquet timestamps as ``TIMESTAMP_MICROS`` (row-group statistics work on
+      them, unlike the legacy INT96 encoding);
+    * adaptive execution with skew-join handling and partition coalescing.
+    """
+    use_utc(spark)
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
@@ -44,12 +60,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared root for one run of one job."""
+    """A new, unused path under the shared root for one run of one job.
+
+    The path itself does not exist yet, so writers that refuse an existing
+    target can use it directly.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/gaugeflow/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    parent = f"{root}/gaugeflow/{name}"
+    if "://" not in parent or parent.startswith("file:"):
+        os.makedirs(parent.removeprefix("file:"), exist_ok=True)
+    return f"{parent}/{uuid.uuid4().hex}"
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

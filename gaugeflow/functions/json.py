@@ -137,3 +137,13 @@ def typed_fields(text: Column, schema: dict[str, str]) -> Column:
     """
     parsed = parse_object(text, schema)
     return F.struct(*[TYPED[kind](parsed.getField(name)).alias(name) for name, kind in schema.items()])
+
+
+def variant_at(field: Column, path: str) -> Column:
+    """The sub-value of a variant at a JSON path (``$.a.b``), still a variant."""
+    return F.try_variant_get(field, path, "variant")
+
+
+def typed_at(field: Column, path: str, kind: str) -> Column:
+    """The sub-value at ``path`` typed strictly as ``kind`` (null on a wrong JSON type)."""
+    return TYPED[kind](variant_at(field, path))

@@ -59,20 +59,3 @@ def flag_upper_limits(df: DataFrame, out: str = "is_anomaly") -> DataFrame:
 def flag_from_payload(df: DataFrame, out: str = "is_anomaly") -> DataFrame:
     """Trust the sender: the flag is the payload's ``anomaly`` (null when absent)."""
     return df.withColumn(out, F.col("anomaly"))
-
-
-def flag_agreement(curated: DataFrame) -> DataFrame:
-    """Per sensor, how the sender's flag and the rule flag agree and disagree."""
-    a = F.col("anomaly")
-    r = F.col("is_anomaly")
-    return (
-        curated.groupBy("sensor")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(a & r).alias("both"),
-            F.count_if(a & ~r).alias("sender_only"),
-            F.count_if(~F.coalesce(a, F.lit(False)) & r).alias("rule_only"),
-            F.count_if(a.isNull()).alias("sender_missing"),
-        )
-        .orderBy("sensor")
-    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaugeflow.functions import json as J
 from gaugeflow.functions.text import utf8_text
@@ -34,6 +35,16 @@ PARSED_COLUMNS = [
 ]
 
 
+def parsed_schema() -> T.StructType:
+    """The schema of :func:`parse_topic` rows, for reading a parsed zone back."""
+    kinds = {"string": T.StringType(), "double": T.DoubleType(), "long": T.LongType(), "boolean": T.BooleanType()}
+    fields = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+    fields += [T.StructField(n, kinds[k]) for n, k in READING_FIELDS.items()]
+    fields += [T.StructField("event_time", T.TimestampType())]
+    fields += [T.StructField(n, T.IntegerType()) for n in ("year", "month", "day", "hour")]
+    return T.StructType(fields)
+
+
 def _typed_readings(rows: DataFrame, text: str, fields: dict[str, str], carry: list[str],
                     keep_payload: bool) -> DataFrame:
     exploded = J.explode_object(rows, text, fields, flag="is_object" if keep_payload else None)
@@ -58,6 +69,16 @@ def log_readings(envelopes: DataFrame, topic: str | None = MAIN_TOPIC, fields: d
     return _typed_readings(rows, "payload", fields, ["partition", "offset", "record_time"], keep_payload)
 
 
+def raw_rows(envelopes: DataFrame, topic: str | None = MAIN_TOPIC) -> DataFrame:
+    """The raw zone's rows: untouched payload text, log position and ingestion time."""
+    return of_topic(envelopes, topic).select(
+        utf8_text(F.col("value")).alias("raw_json"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("ingestion_ts"),
+    )
+
+
 def text_readings(raw: DataFrame, payload: str = "raw_json", fields: dict[str, str] | None = None) -> DataFrame:
     """Row-level parse of already-decoded payload text (the raw zone's rows)."""
     fields = fields or READING_FIELDS
