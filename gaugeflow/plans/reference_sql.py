@@ -215,7 +215,7 @@ FROM parts p LEFT JOIN cur c USING ("group", topic, "partition") LEFT JOIN ends
 
 DUPLICATE_DELIVERY_REPORT = """
 WITH rec AS (SELECT topic, "partition", "offset", "value", count(*) AS n FROM envelopes GROUP BY ALL)
-SELECT topic, "partition", count(*) AS records, sum(n) - count(*) AS copy_rows,
+SELECT topic, "partition", count(*) AS records, CAST(sum(n) - count(*) AS BIGINT) AS copy_rows,
   count(*) FILTER (WHERE "value" IS NOT NULL) - count(DISTINCT "value") AS repeated_payloads
 FROM rec GROUP BY ALL
 """
