@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.time import day_predicate, seconds_between
 
-FLAGGED = F.col("is_anomaly")
+FLAG = "is_anomaly"
 
 
-def anomalies(flag: Column = FLAGGED) -> Column:
+def anomalies(flag: str | Column = FLAG) -> Column:
     """Rows whose flag is true; 0 (not null) when there are none."""
-    return F.count_if(flag)
+    return F.count_if(F.col(flag) if isinstance(flag, str) else flag)
 
 
 def value_summary(prefix: str = "") -> list[Column]:
@@ -199,7 +199,7 @@ def recent_daily_stats(curated: DataFrame, sensor: str = "temperature", days: in
 def top_anomaly_hours(curated: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` UTC hours of day with the most anomalies, ties by ascending hour."""
     return (
-        curated.filter(FLAGGED)
+        curated.filter(F.col(FLAG))
         .groupBy(F.hour("event_time").alias("h"))
         .agg(F.count(F.lit(1)).alias("anomalies"))
         .orderBy(F.desc("anomalies"), F.asc("h"))
