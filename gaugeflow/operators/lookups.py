@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import bounded_broadcast
 from gaugeflow.functions import json as J
 from gaugeflow.functions.text import lookup_key
+from gaugeflow.operators.reports import EXACT_SUM_TYPE
 
 DEFAULT_CITY = "port_elnar"
 WEATHER_UNAVAILABLE = "Weather service unavailable."
@@ -106,7 +107,9 @@ def enrich(latest: DataFrame, resolved_sites: DataFrame, weather: DataFrame, dig
     rows = latest.join(sites, "source", "inner").join(bounded_broadcast(weather), "city", "left")
     diff = F.col("value") - F.col("outdoor_temp_c")
     if digits is not None:
-        diff = F.round(diff, digits)
+        # The difference of the values as written, so that 3.055 rounds up.
+        exact = F.col("value").cast(EXACT_SUM_TYPE) - F.col("outdoor_temp_c").cast(EXACT_SUM_TYPE)
+        diff = F.round(exact, digits).cast("double")
     return rows.select(
         "source", "sensor", "city", "value", "event_time", "outdoor_temp_c", "weather_fetched_at",
         F.when(F.col("sensor") == "temperature", diff).alias("outdoor_vs_sensor_temp"),

@@ -92,6 +92,24 @@ def rounded(col: Column, digits: int | None) -> Column:
     return col if digits is None else F.round(col, digits)
 
 
+# Scale of the exact sums behind rounded means: values keep 18 decimals and
+# sums up to 10^20, far beyond any reading total.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def rounded_mean(col: Column, digits: int | None) -> Column:
+    """The mean of ``col`` rounded half away from zero, or the plain mean when ``digits`` is None.
+
+    A double sum depends on the order rows are added in, so a mean that is
+    exactly halfway (25.355) may come out as 25.35499... and round down.  The
+    rounded mean is therefore taken over an exact decimal sum of the values
+    as written, which gives the same digits whatever the partitioning.
+    """
+    if digits is None:
+        return F.avg(col)
+    return F.round(F.avg(col.cast(EXACT_SUM_TYPE)), digits).cast("double")
+
+
 def month_stats(zone: DataFrame, sensor: str = "temperature", year: int = 2025, month: int = 3,
                 digits: int | None = 2) -> DataFrame:
     """Per day of one sensor-month: rounded mean and extremes, and the row count.
@@ -104,7 +122,7 @@ def month_stats(zone: DataFrame, sensor: str = "temperature", year: int = 2025,
     return (
         sel.groupBy("day")
         .agg(
-            rounded(F.avg(v), digits).alias("avg_value"),
+            rounded_mean(v, digits).alias("avg_value"),
             rounded(F.min(v), digits).alias("min_value"),
             rounded(F.max(v), digits).alias("max_value"),
             F.count(F.lit(1)).alias("total_records"),
@@ -117,7 +135,12 @@ def month_stats(zone: DataFrame, sensor: str = "temperature", year: int = 2025,
 def anomaly_share(curated: DataFrame, digits: int | None = 2) -> DataFrame:
     """Per sensor: total rows, anomalies and their percentage, highest share first."""
     agg = curated.groupBy("sensor").agg(F.count(F.lit(1)).alias("total"), anomalies().alias("anomalies"))
-    pct = rounded(F.lit(100.0) * F.col("anomalies") / F.col("total"), digits)
+    if digits is None:
+        pct = F.lit(100.0) * F.col("anomalies") / F.col("total")
+    else:
+        # Decimal division keeps an exact halfway share (12.345) from rounding down.
+        hundredfold = (F.col("anomalies") * 100).cast("decimal(22,0)")
+        pct = F.round(hundredfold / F.col("total").cast("decimal(20,0)"), digits)
     return agg.withColumn("anomaly_pct", pct.cast("double")).orderBy(F.desc("anomaly_pct"), F.asc("sensor"))
 
 
