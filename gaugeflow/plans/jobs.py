@@ -309,6 +309,11 @@ def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_rollup(curated_rows(spark, root))
 
 
+def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rollup per sensor of the curated readings, rebuilt whole in batch."""
+    return reports.daily_rollup(curated_rows(spark, root))
+
+
 def source_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily statistics per device and sensor."""
     return reports.source_daily_stats(curated_rows(spark, root))

@@ -90,6 +90,12 @@ SELECT sensor, year, month, day, hour, count(*) AS record_count, avg(value) AS a
 FROM curated GROUP BY ALL ORDER BY sensor, year, month, day, hour
 """
 
+DAILY_ROLLUP = CURATED_CTE + """
+SELECT sensor, year, month, day, count(*) AS record_count, avg(value) AS avg_value,
+  min(value) AS min_value, max(value) AS max_value, CAST(count_if(is_anomaly) AS BIGINT) AS anomaly_count
+FROM curated GROUP BY ALL ORDER BY sensor, year, month, day
+"""
+
 SOURCE_DAILY_STATS = CURATED_CTE + """
 SELECT source, sensor, CAST(event_time AS DATE) AS dt, count(*) AS readings, avg(value) AS avg_value,
   min(value) AS min_value, max(value) AS max_value, CAST(count_if(is_anomaly) AS BIGINT) AS anomalies
@@ -247,6 +253,7 @@ BY_QUERY = {
     "flag_rule_vs_sender": FLAG_RULE_VS_SENDER,
     "hourly_rollup": HOURLY_ROLLUP,
     "source_daily_stats": SOURCE_DAILY_STATS,
+    "daily_rollup": DAILY_ROLLUP,
     "top_anomaly_hours": TOP_ANOMALY_HOURS,
     "count_readings_for_sensor": COUNT_READINGS_FOR_SENSOR,
     "count_readings_in_time_range": COUNT_READINGS_IN_TIME_RANGE,

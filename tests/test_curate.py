@@ -83,3 +83,11 @@ def test_upper_preset_ignores_other_kinds(spark):
     got = sorted((r.sensor, r.value, r.is_anomaly) for r in flag_upper_limits(df).collect())
     assert got == [("humidity", 90.5, True), ("pressure", 5000.0, False),
                    ("temperature", 35.0, False), ("temperature", 35.1, True)]
+
+
+def test_legacy_topic_parses_without_source_and_flag(spark):
+    # Made-up legacy record: the older payload shape has no source or anomaly field.
+    legacy = '{"sensor": "pressure", "value": 1013.2, "unit": "hPa", "timestamp": %d}' % T0_MS
+    env = envelopes(spark, [legacy], topic="telemetry.legacy")
+    (row,) = C.parse_topic(env.unionByName(env), "telemetry.legacy").collect()
+    assert (row.sensor, row.value, row.source, row.anomaly) == ("pressure", 1013.2, None, None)
