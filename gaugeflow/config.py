@@ -72,6 +72,25 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{parent}/{uuid.uuid4().hex}"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over the cluster's cores when it has fewer splits than cores.
+
+    Payload parsing is CPU-heavy and runs in the scan's tasks.  A log
+    archive stored as one large row group is a single split, and then one
+    task would parse everything.  A round-robin repartition is added only in
+    that case, which is when the input is small enough for the extra
+    shuffle to be cheap; a large archive has many more splits than cores and
+    is left alone.  Filters and column pruning still reach the scan below
+    the repartition.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only if it proves to hold at most ``limit`` rows.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeflow.config import spread_small_scan
 from gaugeflow.functions.text import utf8_text
 
 MAIN_TOPIC = "telemetry.readings"
@@ -36,9 +37,14 @@ ENVELOPE_SCHEMA = T.StructType(
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
-    """An archive of envelopes (Parquet) as a batch DataFrame."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+def read_envelopes(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """An archive of envelopes (Parquet) as a batch DataFrame.
+
+    With ``spread``, an archive with fewer splits than cores is spread over
+    the cores before parsing (see :func:`gaugeflow.config.spread_small_scan`).
+    """
+    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    return spread_small_scan(df) if spread else df
 
 
 def kafka_options(
