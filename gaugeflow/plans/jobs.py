@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.config import fresh_dir, prepare
+from gaugeflow.config import bounded_broadcast, fresh_dir, prepare
 from gaugeflow.functions import json as J
 from gaugeflow.functions.text import shortest_double_text, utf8_text
 from gaugeflow.operators import corrections, latest, lookups, reports, runs, windows
@@ -420,7 +420,7 @@ def apply_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
     Z.write_parquet(base, table, days, mode="overwrite")
     fixed = corrections.latest_versions(c.select(*cols, "record_time", *days), cols + days)
     touched = fixed.filter(F.col("versions") > 1).select(*days).distinct()
-    changed = fixed.join(F.broadcast(touched), days, "left_semi")
+    changed = fixed.join(bounded_broadcast(touched), days, "left_semi")
     Z.write_parquet(changed.select(*cols, *days, "versions"), table, days, mode="overwrite", dynamic_overwrite=True)
     return spark.read.parquet(table).select(*cols, "versions")
 

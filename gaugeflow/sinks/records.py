@@ -51,6 +51,7 @@ def append_to_log_dir(records: DataFrame, path: str, topic: str, partitions: int
     before = Window.partitionBy("partition").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     w = Window.partitionBy("partition", "_sub").orderBy("value", "key")
+    # ``bases`` has at most partitions x spread rows, fixed by the arguments.
     env = placed.join(F.broadcast(bases), ["partition", "_sub"]).select(
         "key", "value", F.lit(topic).alias("topic"), "partition",
         (F.col("_base") + F.row_number().over(w) - 1 + F.lit(first_offset)).cast("long").alias("offset"),

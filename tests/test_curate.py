@@ -91,3 +91,16 @@ def test_legacy_topic_parses_without_source_and_flag(spark):
     env = envelopes(spark, [legacy], topic="telemetry.legacy")
     (row,) = C.parse_topic(env.unionByName(env), "telemetry.legacy").collect()
     assert (row.sensor, row.value, row.source, row.anomaly) == ("pressure", 1013.2, None, None)
+
+
+def test_latest_version_wins_per_reading(spark):
+    from gaugeflow.operators.corrections import latest_versions
+
+    cols = ["sensor", "source", "timestamp", "value"]
+    rows = spark.createDataFrame(
+        [("t", "s", 1, 10.0, 1, 0, 5), ("t", "s", 1, 11.0, 2, 0, 6), ("t", "s", 1, 12.0, 2, 1, 2),
+         ("t", "s", 2, 20.0, 1, 0, 7), ("t", None, 2, 30.0, 1, 0, 8)],
+        "sensor string, source string, timestamp long, value double, record_time long, partition int, offset long",
+    )
+    got = sorted((r.source or "", r.timestamp, r.value, r.versions) for r in latest_versions(rows, cols).collect())
+    assert got == [("", 2, 30.0, 1), ("s", 1, 12.0, 3), ("s", 2, 20.0, 1)]
