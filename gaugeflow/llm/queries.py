@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.lines import drop_shared_lines
 from gaugeflow.llm.packing import pack_documents
+from gaugeflow.llm.simhash import near_duplicates
 from gaugeflow.llm.storage import package_on_workers
 
 
@@ -25,3 +26,9 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many lines it lost as shared ones, and a digest of what is left."""
     kept = drop_shared_lines(table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its 4-word SimHash and the group of documents within 4 bits of each other."""
+    groups = near_duplicates(table(spark, root, "documents"), words=4, radius=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
