@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.language import identify, learn
 from gaugeflow.llm.lines import drop_shared_lines
+from gaugeflow.llm.mixing import mix
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.simhash import near_duplicates
 from gaugeflow.llm.storage import package_on_workers
@@ -32,3 +34,18 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its 4-word SimHash and the group of documents within 4 bits of each other."""
     groups = near_duplicates(table(spark, root, "documents"), words=4, radius=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = identify(docs.select("doc_id", "text"), learn(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 3, 1 and 2 in turn."""
+    return mix(table(spark, root, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", F.col("takes.position").alias("positions")
+    )
