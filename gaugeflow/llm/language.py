@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
 LEVEL = 5
-CHUNK = 2048  # encoded apart, so that a long text cannot outgrow what the dictionary tells
+#: Texts are encoded in parts of this many bytes, so that a long text cannot outgrow what the
+#: dictionary tells; a close call is judged again in the smaller parts.
+PARTS = (2048, 256)
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -57,17 +59,22 @@ def _encoders(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompres
     return encoders
 
 
-def classify(text: str | None, encoders: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, int]:
+def classify(
+    text: str | None, encoders: dict[str, zstandard.ZstdCompressor], min_margin: float
+) -> tuple[str, float, int]:
     """Best language, the share by which it beats the next, and the bytes judged."""
     letters = plain_letters(text)
     if not encoders or not any(map(str.isalpha, letters)):
         return UNKNOWN, 0.0, 0
     data = letters.encode()
-    parts = [data[at:at + CHUNK] for at in range(0, len(data), CHUNK)]
-    sizes = {lang: sum(len(encoder.compress(part)) for part in parts) for lang, encoder in encoders.items()}
-    best = min(sizes, key=sizes.get)  # the most common language where sizes are equal
-    others = [size for lang, size in sizes.items() if lang != best]
-    return best, 1 - sizes[best] / min(others) if others else 1.0, len(data)
+    for step in PARTS:
+        parts = [data[at:at + step] for at in range(0, len(data), step)]
+        sizes = {lang: sum(len(encoder.compress(part)) for part in parts) for lang, encoder in encoders.items()}
+        best = min(sizes, key=sizes.get)  # the most common language where sizes are equal
+        margin = 1 - sizes[best] / min((size for lang, size in sizes.items() if lang != best), default=float("inf"))
+        if margin >= min_margin:
+            break
+    return best, margin, len(data)
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.001, min_bytes: int = 256) -> DataFrame:
@@ -85,7 +92,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(dictionaries)
         for batch in batches:
-            found = [classify(t.as_py(), encoders) for t in batch.column(place)]
+            found = [classify(t.as_py(), encoders, min_margin) for t in batch.column(place)]
             langs, scores = [f[0] for f in found], [f[1] for f in found]
             rejected = [f[0] == UNKNOWN or f[1] < min_margin and f[2] >= min_bytes for f in found]
             added = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
