@@ -8,6 +8,7 @@ finds its place by joining the plan on its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -24,6 +25,13 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOT_SCHEMA = "length long, first_rank long, n_ranks long, per_sequence long, first_sequence long, first_offset long"
 
 
+PUNCTUATION = string.punctuation.replace("'", "").encode()
+#: The printable stand-ins that byte-level vocabularies use for the 256 byte values.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+BYTE_SIGNS = {b: b if b in _PRINTABLE else 256 + _OTHERS.index(b) for b in range(256)}
+
+
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian unsigned 32-bit bytes.
 
@@ -31,23 +39,27 @@ class WordIds(dict):
     those of its words in turn.  The memo is emptied at ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.pieces = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        stem = word.rstrip(b".,")
-        if word.isalpha():  # ASCII letters are one pre-token, which needs no normalizing but lower case
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
-        elif stem != word and stem.isalpha():
-            found = self[word] = self[stem] + self[word[len(stem):]]
-            return found
+        stem = word.rstrip(PUNCTUATION)
+        letters = stem.decode().lower()
+        # Letters below U+0300 need no normalizing once they are lower-cased, and a run of them
+        # is one pre-token, as is the punctuation after it.
+        if letters.isalpha() and max(letters) < "\u0300":
+            signs = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_SIGNS)
+            found = np.array([t.id for t in self.pieces(signs)], "<u4").tobytes()
+            if stem != word:
+                found += self[word[len(stem):]]
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
+            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
         return found
 
 
