@@ -9,6 +9,7 @@ from gaugeflow.llm.language import identify, learn
 from gaugeflow.llm.lines import drop_shared_lines
 from gaugeflow.llm.mixing import mix
 from gaugeflow.llm.packing import pack_documents
+from gaugeflow.llm.pages import extract
 from gaugeflow.llm.simhash import near_duplicates
 from gaugeflow.llm.storage import package_on_workers
 
@@ -49,3 +50,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     return mix(table(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", F.col("takes.position").alias("positions")
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract(table(spark, root, "pages"))
