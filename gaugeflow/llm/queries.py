@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.digests import compare_with_next
 from gaugeflow.llm.language import identify, learn
 from gaugeflow.llm.lines import drop_shared_lines
 from gaugeflow.llm.mixing import mix
@@ -55,3 +56,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extract(table(spark, root, "pages"))
+
+
+def document_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity digests of every document, compared with an edited form and with the next document."""
+    return compare_with_next(table(spark, root, "documents"))
