@@ -11,6 +11,7 @@ from gaugeflow.llm.lines import drop_shared_lines
 from gaugeflow.llm.mixing import mix
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.pages import extract
+from gaugeflow.llm.personal import KINDS, find
 from gaugeflow.llm.simhash import near_duplicates
 from gaugeflow.llm.storage import package_on_workers
 
@@ -61,3 +62,10 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_digests(spark: SparkSession, root: str) -> DataFrame:
     """Similarity digests of every document, compared with an edited form and with the next document."""
     return compare_with_next(table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers of every document; the counts are those of the patterns."""
+    found = find(table(spark, root, "documents"))
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
