@@ -14,6 +14,7 @@ from gaugeflow.llm.pages import extract
 from gaugeflow.llm.personal import KINDS, find
 from gaugeflow.llm.simhash import near_duplicates
 from gaugeflow.llm.storage import package_on_workers
+from gaugeflow.llm.vectors import near_duplicate_vectors
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,3 +70,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = find(table(spark, root, "documents"))
     counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding, how many others have a cosine of 0.9 or more, and the group they form."""
+    return near_duplicate_vectors(table(spark, root, "embeddings"), threshold=0.9)
