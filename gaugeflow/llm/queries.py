@@ -12,6 +12,7 @@ from gaugeflow.llm.mixing import mix
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.pages import extract
 from gaugeflow.llm.personal import KINDS, find
+from gaugeflow.llm.repeats import drop_repeats
 from gaugeflow.llm.simhash import near_duplicates
 from gaugeflow.llm.storage import package_on_workers
 from gaugeflow.llm.vectors import near_duplicate_vectors
@@ -75,3 +76,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Per embedding, how many others have a cosine of 0.9 or more, and the group they form."""
     return near_duplicate_vectors(table(spark, root, "embeddings"), threshold=0.9)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, what repeated strings of 400 bytes cover, and a digest of the rest."""
+    kept = drop_repeats(table(spark, root, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
