@@ -46,8 +46,33 @@ class Hashes:
         return mixed * np.uint64(BASE)
 
 
-def phrases(data: np.ndarray, length: int, hashes: Hashes) -> Iterator[tuple[np.ndarray, ...]]:
-    """First start, number of starts, key of the common part and key of the whole of each phrase."""
+class Phrases:
+    """Runs of starts of one document whose strings share a part, collected for many documents."""
+
+    COLUMNS = ["first", "n", "back", "common", "whole"]
+
+    def __init__(self) -> None:
+        self.rows: list[int] = []
+        self.found: list[list[np.ndarray]] = [[] for _ in self.COLUMNS]
+
+    def add(self, row: int, hashes: Hashes, offset: int, first: np.ndarray, n: np.ndarray, latest: np.ndarray, reach: int, length: int, salt: int = 0) -> None:
+        """Phrases of ``n`` starts from ``first``; ``latest`` is the last start that each could have."""
+        common = hashes.of(latest, latest - reach + 1 + length) + np.uint64(salt & MASK)
+        whole = hashes.of(first, first + n - 1 + length)
+        self.rows.append(row)
+        for column, values in zip(self.found, (first + offset, n, latest - first, common.view(np.int64), whole.view(np.int64))):
+            column.append(values)
+
+    def batch(self, ids: list[pa.Array], names: list[str]) -> pa.RecordBatch:
+        """All phrases, each with the ids of its document."""
+        counts = [len(f) for f in self.found[0]]
+        at = pa.array(np.repeat(np.array(self.rows, np.int64), counts))
+        columns = [np.concatenate([np.zeros(0, np.int64), *c]) for c in self.found]
+        return pa.RecordBatch.from_arrays([*(i.take(at) for i in ids), *map(pa.array, columns)], [*names, *self.COLUMNS])
+
+
+def parse(data: np.ndarray, length: int, hashes: Hashes, row: int, out: Phrases) -> None:
+    """Part the starts of all strings of ``length`` bytes into phrases by their lowest trigger."""
     reach = length // 2 - 8  # starts in one phrase at most, so that their strings share over half their bytes
     span = length - TRIGGER + 1
     for at in range(0, len(data) - length + 1, SEGMENT):
@@ -64,14 +89,16 @@ def phrases(data: np.ndarray, length: int, hashes: Hashes) -> Iterator[tuple[np.
         trigger = (lowest & np.uint64(0xFFFFF)).astype(np.int64)
         nth = (trigger - np.arange(n)) // reach
         first = np.flatnonzero(np.r_[True, (np.diff(trigger) != 0) | (np.diff(nth) != 0)])
-        count = np.diff(np.r_[first, n])
-        latest = trigger[first] - nth[first] * reach  # the last start that such a phrase may have
-        common = hashes.of(latest, latest - reach + 1 + length)
-        yield first + at, count, common, hashes.of(first, first + count - 1 + length)
+        out.add(row, hashes, at, first, np.diff(np.r_[first, n]), trigger[first] - nth[first] * reach, reach, length)
 
 
-def _signed(keys: np.ndarray) -> pa.Array:
-    return pa.array(keys.view(np.int64))
+def reparse(data: np.ndarray, length: int, hashes: Hashes, row: int, out: Phrases, first: int, back: int, reach: int, salt: int) -> None:
+    """Part the starts of one phrase, whose bytes are ``data``, into phrases of at most ``reach`` starts."""
+    hashes.load(data)
+    starts = np.arange(len(data) - length + 1)
+    nth = (back - starts) // reach
+    opens = np.flatnonzero(np.r_[True, np.diff(nth) != 0])
+    out.add(row, hashes, first, opens, np.diff(np.r_[opens, len(starts)]), back - nth[opens] * reach, reach, length, salt)
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -79,64 +106,96 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("text_hash"), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
 
 
+def _of_row(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` with what is known of them, held under the same ids with an underscore."""
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
+    if "_at" in rows.columns:
+        same = same & (F.col("at") == F.col("_at"))
+    return docs.join(rows, same, how).drop("_doc_id", "_text_hash")
+
+
+def _compare(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Phrases that occur again whole, and one use of each that another resembles in part.
+
+    What a phrase's strings have in common must occur again if any of them does, so
+    phrases for which it does not are left out first.
+    """
+    twice = phrases.groupBy("common").count().filter("count > 1").select("common")
+    again = stored(phrases.join(twice, "common"), "repeated-phrases")
+    fields = [c for c in phrases.columns if c not in ("common", "whole")]
+    dictionary = stored(
+        again.groupBy("common", "whole").agg(F.count("*").alias("uses"), F.min(F.struct(*fields)).alias("use")),
+        "phrase-dictionary",
+    )
+    whole = again.join(dictionary.filter("uses > 1").select("common", "whole"), ["common", "whole"])
+    variants = dictionary.groupBy("common").count().filter("count > 1").select("common")
+    return whole.select(*DOC, "first", "n"), dictionary.join(variants, "common").select("common", "use.*")
+
+
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """``first`` and ``n``: runs of starts in each document of strings that also start elsewhere."""
+    kind = dict(docs.dtypes)["doc_id"]
+    phrase = "first long, n long, back long, common long, whole long"
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes(SEGMENT + length)
         for batch in batches:
-            for row in range(len(batch)):
-                data = np.frombuffer(batch.column(2)[row].as_py(), np.uint8)
-                for first, count, common, whole in phrases(data, length, hashes):
-                    of = batch.take(pa.array(np.full(len(first), row)))
-                    yield pa.RecordBatch.from_arrays(
-                        [*of.columns[:2], pa.array(first), pa.array(count), _signed(common), _signed(whole)],
-                        [*DOC, "first", "n", "common", "whole"],
-                    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes(length * 2)
+            out = Phrases()
+            for row, data in enumerate(batch.column(2)):
+                parse(np.frombuffer(data.as_py(), np.uint8), length, hashes, row, out)
+            yield out.batch(batch.columns[:2], DOC)
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes of the phrases that must be looked at again."""
         for batch in batches:
-            for row in range(len(batch)):
-                data = np.frombuffer(batch.column(2)[row].as_py(), np.uint8)
-                for phrase in batch.column(3)[row].as_py():
-                    first, n = phrase["first"], phrase["n"]
-                    hashes.load(data[first:first + n - 1 + length])
-                    starts = np.arange(n)
-                    of = batch.take(pa.array(np.full(n, row)))
-                    yield pa.RecordBatch.from_arrays(
-                        [*of.columns[:2], pa.array(starts + first), pa.array(np.full(n, phrase["common"])), _signed(hashes.of(starts, starts + length))],
-                        [*DOC, "first", "common", "string"],
-                    )
+            rows, parts, known = [], [], []
+            for row, (data, phrases) in enumerate(zip(batch.column(2), batch.column(3).to_pylist())):
+                data = data.as_py()
+                for p in phrases:
+                    rows.append(row)
+                    known.append(p)
+                    parts.append(data[p["first"]:p["first"] + p["n"] - 1 + length])
+            at = pa.array(rows, pa.int64())
+            values = [pa.array([p[c] for p in known], pa.int64()) for c in ("first", "back", "common")]
+            yield pa.RecordBatch.from_arrays(
+                [*(c.take(at) for c in batch.columns[:2]), *values, pa.array(parts, pa.binary())], [*DOC, "at", "back", "common", "bytes"]
+            )
+
+    def again(reach: int):
+        def of_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = Hashes(2 * length)
+            for batch in batches:
+                out = Phrases()
+                for row, (at, back, common, data) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("at", "back", "common", "bytes")))):
+                    reparse(np.frombuffer(data, np.uint8), length, hashes, row, out, at, back, reach, common)
+                yield out.batch(batch.columns[:3], [*DOC, "at"])
+
+        return of_excerpts
+
+    def excerpts_of(texts: DataFrame, unsure: DataFrame) -> DataFrame:
+        listed = unsure.groupBy(*[F.col(c).alias(f"_{c}") for c in DOC]).agg(
+            F.collect_list(F.struct("first", "n", "back", "common")).alias("phrases")
+        )
+        cuts = _of_row(texts.filter(F.length("bytes") >= length), listed, "inner").select(*DOC, "bytes", "phrases")
+        return cuts.mapInArrow(excerpts, f"doc_id {kind}, text_hash int, at long, back long, common long, bytes binary")
 
     texts = _identified(docs)
-    kind = dict(docs.dtypes)["doc_id"]
-    parsed = texts.mapInArrow(parse, f"doc_id {kind}, text_hash int, first long, n long, common long, whole long")
-    seen_twice = parsed.groupBy("common").count().filter("count > 1").select("common")
-    # Only phrases whose common part occurs again can hold a repeated string.
-    parse_again = stored(parsed.join(seen_twice, "common"), "repeated-phrases")
-    dictionary = stored(
-        parse_again.groupBy("common", "whole").agg(F.count("*").alias("uses"), F.min(F.struct(*DOC, "first", "n")).alias("use")),
-        "phrase-dictionary",
-    )
-    whole = parse_again.join(dictionary.filter("uses > 1").select("common", "whole"), ["common", "whole"]).select(*DOC, "first", "n")
-    # Different phrases with the same common part may share some strings: compare one use of each.
-    variants = dictionary.groupBy("common").count().filter("count > 1").select("common")
-    unsure = (
-        dictionary.join(variants, "common")
-        .select("common", "use.*")
-        .groupBy(*[F.col(c).alias(f"_{c}") for c in DOC])
-        .agg(F.collect_list(F.struct("first", "n", "common")).alias("phrases"))
-    )
-    same_row = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
-    strings = stored(
-        texts.filter(F.length("bytes") >= length).join(unsure, same_row).select(*DOC, "bytes", "phrases")
-        .mapInArrow(compare, f"doc_id {kind}, text_hash int, first long, common long, string long"),
-        "strings",
+    whole, unsure = _compare(texts.mapInArrow(of_texts, f"doc_id {kind}, text_hash int, {phrase}"))
+    parts = stored(excerpts_of(texts, unsure), "phrase-bytes")
+    whole_again, unsure = _compare(parts.mapInArrow(again(16), f"doc_id {kind}, text_hash int, at long, {phrase}"))
+    inner = unsure.select(*[F.col(c).alias(f"_{c}") for c in (*DOC, "at")], "first", "n", F.col("back").alias("_back"), F.col("common").alias("_common"))
+    singles = (
+        _of_row(parts, inner, "inner")
+        .select(
+            *DOC,
+            F.col("first").alias("at"),
+            F.col("_back").alias("back"),
+            F.col("_common").alias("common"),
+            F.substring("bytes", F.col("first") - F.col("at") + 1, F.col("n") - 1 + length).alias("bytes"),
+        )
     )
-    again = strings.groupBy("common", "string").count().filter("count > 1").select("common", "string")
-    single = strings.join(again, ["common", "string"]).select(*DOC, "first", F.lit(1).cast("long").alias("n"))
-    return whole.unionByName(single)
+    single, _ = _compare(singles.mapInArrow(again(1), f"doc_id {kind}, text_hash int, at long, {phrase}"))
+    return whole.unionByName(whole_again).unionByName(single)
 
 
 def cut(data: bytes, first: np.ndarray, n: np.ndarray, length: int) -> tuple[int, int, bytes]:
@@ -177,11 +236,9 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         .groupBy(*[F.col(c).alias(f"_{c}") for c in DOC])
         .agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     )
-    same_row = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
     kind = dict(docs.dtypes)["doc_id"]
     return (
-        _identified(docs)
-        .join(runs, same_row, "left")
+        _of_row(_identified(docs), runs, "left")
         .select("doc_id", "bytes", "runs")
         .mapInArrow(clean, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     )
