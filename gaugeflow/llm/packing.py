@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ _OTHERS = [b for b in range(256) if b not in _PRINTABLE]
 BYTE_SIGNS = {b: b if b in _PRINTABLE else 256 + _OTHERS.index(b) for b in range(256)}
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian unsigned 32-bit bytes.
 
@@ -39,7 +43,7 @@ class WordIds(dict):
     those of its words in turn.  The memo is emptied at ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
@@ -54,11 +58,11 @@ class WordIds(dict):
         # is one pre-token, as is the punctuation after it.
         if letters.isalpha() and max(letters) < "\u0300":
             signs = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_SIGNS)
-            found = np.array([t.id for t in self.pieces(signs)], "<u4").tobytes()
+            found = packed([t.id for t in self.pieces(signs)])
             if stem != word:
                 found += self[word[len(stem):]]
         else:
-            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            found = packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         self[word] = found
         return found
 
@@ -83,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: i
     readable under the same path by every executor.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
+    end, step = packed([end_id]), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(path)
