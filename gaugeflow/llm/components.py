@@ -9,11 +9,15 @@ from gaugeflow.llm.storage import stored
 
 
 def _star(links: DataFrame, small: bool) -> DataFrame:
-    """Connect each node's higher (or, if ``small``, lower) neighbours to the lowest one near it."""
+    """Connect each node's higher (or, if ``small``, lower) neighbours to the lowest one near it.
+
+    The lowest neighbours are stored before they are joined, so that Spark can split the
+    join where one node has very many links.
+    """
     if not small:
         links = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    lowest = links.groupBy("high").agg(F.min("low").alias("least"))
-    joined = links.join(lowest.withColumn("least", F.least("high", "least")), "high")
+    lowest = stored(links.groupBy("high").agg(F.least("high", F.min("low")).alias("least")), "lowest")
+    joined = links.join(lowest, "high")
     if small:
         moved = joined.select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
     else:

@@ -118,9 +118,10 @@ def _compare(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Phrases that occur again whole, and one use of each that another resembles in part.
 
     What a phrase's strings have in common must occur again if any of them does, so
-    phrases for which it does not are left out first.
+    phrases for which it does not are left out first.  Counts are stored before they are
+    joined, so that Spark can split the join where a passage is very frequent.
     """
-    twice = phrases.groupBy("common").count().filter("count > 1").select("common")
+    twice = stored(phrases.groupBy("common").count().filter("count > 1").select("common"), "repeated-parts")
     again = stored(phrases.join(twice, "common"), "repeated-phrases")
     fields = [c for c in phrases.columns if c not in ("common", "whole")]
     dictionary = stored(
@@ -128,7 +129,7 @@ def _compare(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
         "phrase-dictionary",
     )
     whole = again.join(dictionary.filter("uses > 1").select("common", "whole"), ["common", "whole"])
-    variants = dictionary.groupBy("common").count().filter("count > 1").select("common")
+    variants = stored(dictionary.groupBy("common").count().filter("count > 1").select("common"), "phrase-variants")
     return whole.select(*DOC, "first", "n"), dictionary.join(variants, "common").select("common", "use.*")
 
 
