@@ -1,4 +1,4 @@
-"""Session settings, shared scratch locations and size-checked broadcasts."""
+"""Session settings and shared scratch locations."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-# Catalog-sized dimensions (sensor rules, cities) are broadcast when they stay
-# under this many rows; anything larger falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
+# Session setting: into how many partitions log archives are dealt after the scan.  Unset, the
+# file splits are used as they are; set it where an archive has fewer splits than cores.
+SCAN_PARTITIONS = "gaugeflow.scan.partitions"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -70,33 +69,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if "://" not in parent or parent.startswith("file:"):
         os.makedirs(parent.removeprefix("file:"), exist_ok=True)
     return f"{parent}/{uuid.uuid4().hex}"
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over the cluster's cores when it has fewer splits than cores.
-
-    Payload parsing is CPU-heavy and runs in the scan's tasks.  A log
-    archive stored as one large row group is a single split, and then one
-    task would parse everything.  A round-robin repartition is added only in
-    that case, which is when the input is small enough for the extra
-    shuffle to be cheap; a large archive has many more splits than cores and
-    is left alone.  Filters and column pruning still reach the scan below
-    the repartition.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it proves to hold at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows.  A larger side is returned
-    unchanged, so Spark plans a shuffle join (with AQE skew handling) instead.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.config import bounded_broadcast
 
 # The upper-limit preset: only temperature above 35 and humidity above 90.
 UPPER_LIMIT_PRESET = [("temperature", None, 35.0), ("humidity", None, 90.0)]
@@ -23,7 +22,7 @@ def preset_rules(spark: SparkSession, rows=UPPER_LIMIT_PRESET) -> DataFrame:
 
 
 def _limits(rules: DataFrame) -> DataFrame:
-    return bounded_broadcast(
+    return (
         rules.select(
             F.col("sensor").alias("_rule_sensor"),
             F.col("low_limit").alias("_low"),

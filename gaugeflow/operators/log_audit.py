@@ -9,10 +9,10 @@ buckets whose edges are stitched in a second, small window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.config import bounded_broadcast
+from gaugeflow.functions import json as J
 from gaugeflow.functions.text import utf8_text
 from gaugeflow.sources.log import MAIN_TOPIC
 
@@ -58,7 +58,7 @@ def unconsumed(log: DataFrame, commits: DataFrame, group: str, topic: str = MAIN
     if reset not in ("earliest", "latest"):
         raise ValueError(f"reset must be earliest or latest, got {reset!r}")
     mine = commits_in_force(commits.filter((F.col("group") == group) & (F.col("topic") == topic)))
-    mine = bounded_broadcast(mine.select(F.col("partition").alias("_p"), F.col("committed")))
+    mine = mine.select(F.col("partition").alias("_p"), F.col("committed"))
     recs = log.filter(F.col("topic") == topic).join(mine, F.col("partition") == F.col("_p"), "left")
     keep = F.col("offset") >= F.col("committed")
     keep = F.coalesce(keep, F.lit(reset == "earliest")) if reset == "earliest" else F.coalesce(keep, F.lit(False))
@@ -104,16 +104,18 @@ def key_spread(log: DataFrame) -> DataFrame:
     per_key = log.select(*PARTITION, "offset", "key").distinct().groupBy(*PARTITION, "key").agg(
         F.count(F.lit(1)).alias("records")
     )
-    in_part = Window.partitionBy(*PARTITION)
-    in_topic = Window.partitionBy("topic")
-    key_in_topic = Window.partitionBy("topic", "key")
-    return per_key.select(
+    per_part = per_key.groupBy(*PARTITION).agg(F.sum("records").alias("_in_part"))
+    per_topic = per_part.groupBy("topic").agg(F.sum("_in_part").alias("_in_topic"))
+    uses = per_key.groupBy("topic", F.col("key").alias("_key")).agg(F.count("*").cast("int").alias("_uses"))
+    same_key = (per_key["topic"] == uses["topic"]) & F.col("key").eqNullSafe(F.col("_key"))
+    joined = per_key.join(uses, same_key).drop(uses["topic"]).join(per_part, PARTITION).join(per_topic, "topic")
+    return joined.select(
         *PARTITION,
         utf8_text(F.col("key")).alias("key_text"),
         "records",
-        (F.col("records") / F.sum("records").over(in_part)).alias("share_of_partition"),
-        (F.col("records") / F.sum("records").over(in_topic)).alias("share_of_topic"),
-        F.count(F.lit(1)).over(key_in_topic).cast("int").alias("partitions_for_key"),
+        (F.col("records") / F.col("_in_part")).alias("share_of_partition"),
+        (F.col("records") / F.col("_in_topic")).alias("share_of_topic"),
+        F.col("_uses").alias("partitions_for_key"),
     )
 
 
@@ -138,10 +140,10 @@ def copies_and_repeats(log: DataFrame) -> DataFrame:
     )
 
 
-def order_audit(log: DataFrame, payload_millis: Column, bucket_offsets: int = 1 << 20) -> DataFrame:
+def order_audit(log: DataFrame, bucket_offsets: int = 1 << 20) -> DataFrame:
     """Per topic partition: records, copy rows, offset gaps and backward time steps.
 
-    ``payload_millis`` is the parsed payload time of each record.  A backward
+    A backward
     step is a record whose time is less than that of the previous timed
     record with the same key in the same partition, in offset order.  The
     ordered comparison runs inside offset buckets of ``bucket_offsets``;
@@ -158,7 +160,9 @@ def order_audit(log: DataFrame, payload_millis: Column, bucket_offsets: int = 1
         *PARTITION, "records", (F.col("_rows") - F.col("records")).alias("copy_rows"),
         ((F.col("_hi") - F.col("_lo") + 1) - F.col("records")).alias("offset_gaps"),
     )
-    timed = log.select(*PARTITION, "offset", "key", payload_millis.alias("_ts")).filter(F.col("_ts").isNotNull())
+    payloads = log.select(*PARTITION, "offset", "key", utf8_text(F.col("value")).alias("_payload"))
+    parsed = J.explode_object(payloads, "_payload", ["timestamp"])
+    timed = parsed.select(*PARTITION, "offset", "key", J.long_field(F.col("timestamp")).alias("_ts")).filter("_ts IS NOT NULL")
     timed = timed.distinct().withColumn("_b", F.floor(F.col("offset") / bucket_offsets))
     w = Window.partitionBy(*PARTITION, "key", "_b").orderBy("offset")
     prev = F.lag("_ts").over(w)

@@ -1,6 +1,6 @@
 """Lookups against the small dimensions: sensor catalog, cities, sites, weather.
 
-Dimensions join through :func:`gaugeflow.config.bounded_broadcast`: a
+Dimensions join without hints: Spark broadcasts what is below its size threshold. A
 catalog or city table is broadcast after its size is checked, and a device
 registry that outgrows the limit is joined with a shuffle instead.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.config import bounded_broadcast
 from gaugeflow.functions import json as J
 from gaugeflow.functions.text import lookup_key
 from gaugeflow.operators.reports import EXACT_SUM_TYPE
@@ -21,21 +20,21 @@ WEATHER_UNAVAILABLE = "Weather service unavailable."
 
 def with_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``catalog_unit, nominal_low, nominal_high`` by exact sensor name (nulls when unknown)."""
-    cat = bounded_broadcast(catalog.select(
+    cat = catalog.select(
         F.col("sensor").alias("_cat_sensor"), F.col("unit").alias("catalog_unit"), "nominal_low", "nominal_high"
-    ))
+    )
     return df.join(cat, F.col("sensor") == F.col("_cat_sensor"), "left").drop("_cat_sensor")
 
 
 def known(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows whose sensor is exactly a catalog sensor."""
-    names = bounded_broadcast(catalog.select(F.col("sensor").alias("_cat_sensor")))
+    names = catalog.select(F.col("sensor").alias("_cat_sensor"))
     return df.join(names, F.col("sensor") == F.col("_cat_sensor"), "left_semi")
 
 
 def unknown(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows whose non-null sensor is not exactly a catalog sensor."""
-    names = bounded_broadcast(catalog.select(F.col("sensor").alias("_cat_sensor")))
+    names = catalog.select(F.col("sensor").alias("_cat_sensor"))
     return df.filter(F.col("sensor").isNotNull()).join(names, F.col("sensor") == F.col("_cat_sensor"), "left_anti")
 
 
@@ -49,7 +48,7 @@ def unknown_sensor_summary(unknown_rows: DataFrame) -> DataFrame:
 
 def unit_mismatches(curated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Readings of catalog sensors whose unit is missing or differs, per sensor and unit."""
-    cat = bounded_broadcast(catalog.select(F.col("sensor").alias("_cat_sensor"), F.col("unit").alias("catalog_unit")))
+    cat = catalog.select(F.col("sensor").alias("_cat_sensor"), F.col("unit").alias("catalog_unit"))
     joined = curated.join(cat, F.col("sensor") == F.col("_cat_sensor"), "inner")
     bad = joined.filter(F.col("unit").isNull() | (F.col("unit") != F.col("catalog_unit")))
     return bad.groupBy("sensor", "unit", "catalog_unit").agg(F.count(F.lit(1)).alias("readings"))
@@ -58,7 +57,7 @@ def unit_mismatches(curated: DataFrame, catalog: DataFrame) -> DataFrame:
 def resolve_cities(sites: DataFrame, cities: DataFrame, default: str = DEFAULT_CITY) -> DataFrame:
     """Per site: the lower-cased, trimmed city key and its coordinates, or ``rejected``."""
     key = F.coalesce(lookup_key(F.col("city")), F.lit(default))
-    cs = bounded_broadcast(cities.select(F.col("city").alias("_city"), "latitude", "longitude"))
+    cs = cities.select(F.col("city").alias("_city"), "latitude", "longitude")
     joined = sites.select("source", key.alias("city_key")).join(cs, F.col("city_key") == F.col("_city"), "left")
     status = F.when(F.col("_city").isNotNull(), "resolved").otherwise("rejected")
     return joined.select("source", "city_key", status.alias("status"), "latitude", "longitude")
@@ -101,10 +100,8 @@ def enrich(latest: DataFrame, resolved_sites: DataFrame, weather: DataFrame, dig
     temperature sensor only (null when either is null); a city without
     weather keeps its rows with a warning.
     """
-    sites = bounded_broadcast(
-        resolved_sites.filter(F.col("status") == "resolved").select("source", F.col("city_key").alias("city"))
-    )
-    rows = latest.join(sites, "source", "inner").join(bounded_broadcast(weather), "city", "left")
+    sites = resolved_sites.filter(F.col("status") == "resolved").select("source", F.col("city_key").alias("city"))
+    rows = latest.join(sites, "source", "inner").join(weather, "city", "left")
     diff = F.col("value") - F.col("outdoor_temp_c")
     if digits is not None:
         # The difference of the values as written, so that 3.055 rounds up.
@@ -120,16 +117,14 @@ def enrich(latest: DataFrame, resolved_sites: DataFrame, weather: DataFrame, dig
 def indoor_outdoor_daily(curated: DataFrame, resolved_sites: DataFrame, observations: DataFrame,
                          cities: DataFrame) -> DataFrame:
     """Per city and UTC day: indoor temperature from its sites against outdoor weather."""
-    sites = bounded_broadcast(
-        resolved_sites.filter(F.col("status") == "resolved").select("source", F.col("city_key").alias("city"))
-    )
+    sites = resolved_sites.filter(F.col("status") == "resolved").select("source", F.col("city_key").alias("city"))
     indoor = (
         curated.filter(F.col("sensor") == "temperature").select("source", "value", "event_time")
         .join(sites, "source", "inner")
         .groupBy("city", F.to_date("event_time").alias("dt"))
         .agg(F.count(F.lit(1)).alias("indoor_readings"), F.avg("value").alias("indoor_mean"))
     )
-    names = bounded_broadcast(cities.select("city"))
+    names = cities.select("city")
     outdoor = (
         observations.filter(F.col("temperature_c").isNotNull()).join(names, "city", "left_semi")
         .groupBy("city", F.to_date("fetched_at").alias("dt"))
@@ -142,7 +137,7 @@ def indoor_outdoor_daily(curated: DataFrame, resolved_sites: DataFrame, observat
 
 def site_activity(sites: DataFrame, curated: DataFrame) -> DataFrame:
     """Registered and observed sources: silent sites, unregistered sources, readings after decommission."""
-    reg = bounded_broadcast(sites.select("source", "decommissioned_at"))
+    reg = sites.select("source", "decommissioned_at")
     seen = (
         curated.filter(F.col("source").isNotNull()).select("source", "event_time")
         .join(reg, "source", "left")

@@ -274,3 +274,9 @@ def flag_agreement(curated: DataFrame) -> DataFrame:
         )
         .orderBy("sensor")
     )
+
+
+def alerts_daily(curated: DataFrame) -> DataFrame:
+    """Flagged rows per UTC day, source and sensor, most alerts first within a day."""
+    counts = curated.filter("is_anomaly").groupBy(F.to_date("event_time").alias("dt"), "source", "sensor")
+    return counts.agg(F.count("*").alias("alerts")).orderBy("dt", F.desc("alerts"), F.asc_nulls_last("source"), "sensor")

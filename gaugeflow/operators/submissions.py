@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.config import bounded_broadcast
 from gaugeflow.functions import json as J
 from gaugeflow.functions.time import timestamp_to_millis
 
@@ -55,7 +54,7 @@ def source_for_route(route: Column) -> Column:
 def validate_submissions(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per submission: status, reason and, when accepted, the normalized reading."""
     parsed = J.explode_object(submissions, "body", BODY_FIELDS, flag="_is_object")
-    names = bounded_broadcast(catalog.select(F.col("sensor").alias("_cat_sensor")))
+    names = catalog.select(F.col("sensor").alias("_cat_sensor"))
     sensor_text = J.string_field(F.col("sensor"))
     rows = parsed.select(
         "submission_id", "route", "received_at", "_is_object",

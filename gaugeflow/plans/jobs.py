@@ -9,10 +9,12 @@ arguments with the platform's defaults.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.config import bounded_broadcast, fresh_dir, prepare
+from gaugeflow.config import fresh_dir, prepare
 from gaugeflow.functions import json as J
 from gaugeflow.functions.text import shortest_double_text, utf8_text
 from gaugeflow.operators import corrections, latest, lookups, reports, runs, windows
@@ -24,10 +26,11 @@ from gaugeflow.operators.records import to_records
 from gaugeflow.operators.submissions import rejections_daily, validate_submissions
 from gaugeflow.plans import curate as C
 from gaugeflow.sinks import zones as Z
-from gaugeflow.sinks.records import append_to_log_dir
+from gaugeflow.sinks.records import publish
 from gaugeflow.sources import keyed_lines as KL
 from gaugeflow.sources.log import LEGACY_TOPIC, MAIN_TOPIC, decode
 from gaugeflow.sources.zones import RAW_SCHEMA, read_curated, read_zone
+from gaugeflow.streaming.stream import has_entries
 from gaugeflow.tables import load, table_path
 
 CURATED = C.CURATED_COLUMNS
@@ -124,11 +127,11 @@ def reports_calendar(raw: DataFrame) -> DataFrame:
     return with_calendar(raw, "ingestion_ts")
 
 
-def compact_curated_zone(spark: SparkSession, root: str, small_files: int = 32) -> DataFrame:
+def compact_curated_zone(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated zone as many small files, compact it into a new zone, read that back."""
     small = fresh_dir(spark, "curated-small")
     rows = curated_rows(spark, root)
-    rows.repartition(small_files).write.mode("overwrite").partitionBy(*Z.CURATED_PARTITIONS).parquet(small)
+    rows.write.mode("overwrite").partitionBy(*Z.CURATED_PARTITIONS).parquet(small)
     out = fresh_dir(spark, "curated-compact")
     Z.write_curated(read_curated(spark, small), out, mode="overwrite")
     return read_curated(spark, out).select(*CURATED)
@@ -251,25 +254,33 @@ def distinct_sensors(spark: SparkSession, root: str) -> DataFrame:
     return reports.sensor_types(curated_rows(spark, root))
 
 
+def _reported(report: DataFrame, name: str, report_dir: str | None) -> DataFrame:
+    """A report computed once, written as CSV and returned."""
+    path = fresh_dir(report.sparkSession, name)
+    report.coalesce(1).write.parquet(f"{path}/rows")
+    rows = report.sparkSession.read.parquet(f"{path}/rows")
+    Z.write_report(rows, report_dir or f"{path}/csv")
+    return rows
+
+
 def sensor_global_stats(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
     """Per-sensor summary, also written as a CSV report."""
-    out = reports.global_stats(curated_rows(spark, root))
-    Z.write_report(out, report_dir or fresh_dir(spark, "report-global-stats"))
-    return out
+    return _reported(reports.global_stats(curated_rows(spark, root)), "report-global-stats", report_dir)
 
 
 def daily_trend(spark: SparkSession, root: str, sensor: str = "temperature", report_dir: str | None = None) -> DataFrame:
     """One sensor's daily mean and anomalies, also written as a CSV report."""
-    out = reports.daily_trend(curated_rows(spark, root), sensor)
-    Z.write_report(out, report_dir or fresh_dir(spark, "report-daily-trend"))
-    return out
+    return _reported(reports.daily_trend(curated_rows(spark, root), sensor), "report-daily-trend", report_dir)
 
 
 def top_anomaly_hours(spark: SparkSession, root: str, k: int = 5, report_dir: str | None = None) -> DataFrame:
     """The k hours of day with the most anomalies, also written as a CSV report."""
-    out = reports.top_anomaly_hours(curated_rows(spark, root), k)
-    Z.write_report(out, report_dir or fresh_dir(spark, "report-top-hours"))
-    return out
+    return _reported(reports.top_anomaly_hours(curated_rows(spark, root), k), "report-top-hours", report_dir)
+
+
+def alerts_per_source_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged readings per day, device and sensor; each day begins with the device that alerts most."""
+    return reports.alerts_daily(curated_rows(spark, root))
 
 
 def month_daily_stats(spark: SparkSession, root: str, sensor: str = "temperature", year: int = 2025,
@@ -284,16 +295,16 @@ def anomaly_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.anomaly_share(curated_rows(spark, root))
 
 
-def count_readings_for_sensor(spark: SparkSession, root: str, sensor: str = "temperature") -> DataFrame:
-    """All curated rows and one sensor's rows, the latter from its directories only."""
-    zone = read_curated(spark, _curated_zone(spark, root))
+def count_readings_for_sensor(spark: SparkSession, root: str, sensor: str = "temperature", zone_path: str | None = None) -> DataFrame:
+    """All curated rows and one sensor's rows, the latter from its directories only; ``zone_path`` names an existing zone."""
+    zone = read_curated(spark, zone_path or _curated_zone(spark, root))
     return reports.count_readings(zone, sensor)
 
 
 def count_readings_in_time_range(spark: SparkSession, root: str, start: str = "2025-03-10T00:00:00Z",
-                                 end: str | None = "2025-03-11T00:00:00Z") -> DataFrame:
-    """Curated rows in a time range, reading only the day directories it touches."""
-    zone = read_curated(spark, _curated_zone(spark, root))
+                                 end: str | None = "2025-03-11T00:00:00Z", zone_path: str | None = None) -> DataFrame:
+    """Curated rows in a time range, reading only the day directories it touches; ``zone_path`` names an existing zone."""
+    zone = read_curated(spark, zone_path or _curated_zone(spark, root))
     return reports.count_in_range(zone, start, end)
 
 
@@ -413,14 +424,16 @@ def apply_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
     """
     cols = ["sensor", "source", "timestamp", "value", "unit", "anomaly", "event_time", "is_anomaly",
             "partition", "offset"]
-    c = curated_rows(spark, root, with_record_time=True)
     days = ["year", "month", "day"]
     table = fresh_dir(spark, "corrected")
+    readings = fresh_dir(spark, "readings")
+    curated_rows(spark, root, with_record_time=True).select(*cols, "record_time", *days).write.parquet(readings)
+    c = spark.read.parquet(readings)
     base = c.select(*cols, *days, F.lit(1).cast("bigint").alias("versions"))
     Z.write_parquet(base, table, days, mode="overwrite")
     fixed = corrections.latest_versions(c.select(*cols, "record_time", *days), cols + days)
     touched = fixed.filter(F.col("versions") > 1).select(*days).distinct()
-    changed = fixed.join(bounded_broadcast(touched), days, "left_semi")
+    changed = fixed.join(touched, days, "left_semi")
     Z.write_parquet(changed.select(*cols, *days, "versions"), table, days, mode="overwrite", dynamic_overwrite=True)
     return spark.read.parquet(table).select(*cols, "versions")
 
@@ -463,26 +476,34 @@ def unconsumed_records(spark: SparkSession, root: str, group: str = "lake-writer
 
 
 def alerting_consumer(spark: SparkSession, root: str, group: str = "alerting-svc", topic: str = MAIN_TOPIC,
-                      threshold: float = 35.0) -> DataFrame:
+                      threshold: float = 35.0, state_dir: str | None = None) -> DataFrame:
     """Alerts for unconsumed temperature readings above the threshold, then the group's new commits.
 
     Alerts are written first; only then is the next offset per partition
     appended to the group's commit log, so a failure before the commit
-    replays the alerts rather than losing them.
+    replays the alerts rather than losing them.  A run with the ``state_dir`` of an
+    earlier one goes on from the commits that it left there.
     """
     env, commits = _tables(spark, root, "envelopes", "offset_commits")
-    rows = C.log_readings(log_audit.unconsumed(env, commits, group, topic), topic)
+    out = state_dir or fresh_dir(spark, "alerts")
+    if has_entries(spark, f"{out}/commits"):
+        commits = commits.unionByName(spark.read.parquet(f"{out}/commits").select(*commits.columns))
+    ends = f"{fresh_dir(spark, 'log-ends')}/ends"
+    new = log_audit.unconsumed(env, commits, group, topic)
+    new.groupBy("partition").agg((F.max("offset") + 1).alias("committed")).write.parquet(ends)
+    consumed = spark.read.parquet(ends)
+    # Records that arrive from here on are left to the next run.
+    new = new.join(consumed, "partition").filter(F.col("offset") < F.col("committed")).drop("committed")
+    rows = C.log_readings(new, topic)
     hot = rows.filter((F.col("sensor") == "temperature") & (F.col("value") > threshold))
     alerts = C.drop_copies(hot.select("partition", "offset", "source", "value", "event_time")).withColumn(
         "message", F.concat(F.lit("ALERT: high temperature "), shortest_double_text(F.col("value")), F.lit(" C!"))
     )
-    out = fresh_dir(spark, "alerts")
-    Z.write_parquet(alerts, f"{out}/alerts", mode="overwrite")
-    consumed = rows.groupBy("partition").agg((F.max("offset") + 1).alias("committed"))
+    run = f"{out}/alerts/run={uuid.uuid4().hex}"
+    Z.write_parquet(alerts, run)
     consumed.select(F.lit(group).alias("group"), F.lit(topic).alias("topic"), "partition", "committed",
                     F.current_timestamp().alias("commit_ts")).write.mode("append").parquet(f"{out}/commits")
-    return spark.read.parquet(f"{out}/alerts").select("partition", "offset", "source", "value", "event_time",
-                                                       "message")
+    return spark.read.parquet(run).select("partition", "offset", "source", "value", "event_time", "message")
 
 
 def partition_key_spread(spark: SparkSession, root: str) -> DataFrame:
@@ -494,8 +515,7 @@ def partition_key_spread(spark: SparkSession, root: str) -> DataFrame:
 def order_audit(spark: SparkSession, root: str) -> DataFrame:
     """Copies, offset gaps and backward payload-time steps per log partition."""
     (env,) = _tables(spark, root, "envelopes")
-    payload_ms = J.long_field(J.parse_object(utf8_text(F.col("value")), ["timestamp"]).getField("timestamp"))
-    return log_audit.order_audit(env, payload_ms)
+    return log_audit.order_audit(env)
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -506,15 +526,18 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- API and records
 
-def submit_readings_api(spark: SparkSession, root: str) -> DataFrame:
-    """Validate posted bodies, publish the accepted readings to a log directory, report each status."""
+def submit_readings_api(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Validate posted bodies, publish the accepted readings, report each status.
+
+    ``target`` names the brokers or folder to publish to; by default a new folder.
+    """
     subs, rules = _tables(spark, root, "submissions", "sensor_rules")
     path = fresh_dir(spark, "submissions")
     validated = validate_submissions(subs, rules)
     Z.write_parquet(validated, f"{path}/validated", mode="overwrite")
     done = spark.read.parquet(f"{path}/validated")
     accepted = done.filter(F.col("status") == 201)
-    append_to_log_dir(to_records(accepted, carry=()), f"{path}/log", MAIN_TOPIC)
+    publish(to_records(accepted, carry=()), target or f"{path}/log", MAIN_TOPIC)
     return done.select("submission_id", "status", "reason", "sensor", "value", "unit", "timestamp", "source",
                        "anomaly")
 
@@ -525,9 +548,17 @@ def submission_rejections_daily(spark: SparkSession, root: str) -> DataFrame:
     return rejections_daily(validate_submissions(subs, rules))
 
 
-def encode_readings_as_records(spark: SparkSession, root: str, keyed: bool = True) -> DataFrame:
-    """Curated readings as log records: sensor key and JSON value bytes."""
-    return to_records(curated_rows(spark, root), key="sensor" if keyed else None)
+def encode_readings_as_records(spark: SparkSession, root: str, keyed: bool = True, target: str | None = None) -> DataFrame:
+    """Publish curated readings as log records: sensor key and JSON value bytes.
+
+    The records are encoded once and published from there, to the brokers or folder
+    ``target`` or else to a new folder.
+    """
+    path = fresh_dir(spark, "records")
+    to_records(curated_rows(spark, root), key="sensor" if keyed else None).write.parquet(f"{path}/encoded")
+    records = spark.read.parquet(f"{path}/encoded")
+    publish(records, target or f"{path}/log", MAIN_TOPIC)
+    return records
 
 
 def parse_keyed_lines(spark: SparkSession, root: str) -> DataFrame:

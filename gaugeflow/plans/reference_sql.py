@@ -119,9 +119,11 @@ WHERE event_time >= TIMESTAMP '2025-03-10 00:00:00' AND event_time < TIMESTAMP '
 """
 
 MONTH_DAILY_STATS = CURATED_CTE + """
-SELECT 'temperature' AS sensor, day, round(avg(value), 2) AS avg_value, round(min(value), 2) AS min_value,
+SELECT 'temperature' AS sensor, day,
+  sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(*)) // (10000 * count(*))) / 100.0 AS avg_value, round(min(value), 2) AS min_value,
   round(max(value), 2) AS max_value, count(*) AS total_records
-FROM curated WHERE sensor = 'temperature' AND year = 2025 AND month = 3 GROUP BY day ORDER BY day
+FROM (SELECT *, round(value * 1000000)::HUGEINT AS micros FROM curated)
+WHERE sensor = 'temperature' AND year = 2025 AND month = 3 GROUP BY day ORDER BY day
 """
 
 READINGS_WITH_CATALOG = CURATED_CTE + """

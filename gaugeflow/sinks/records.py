@@ -1,8 +1,8 @@
 """Publishing records to the message log.
 
 A target is either a Kafka topic (through Spark's Kafka sink, with the
-producer waiting for all in-sync replicas and retrying) or a directory of
-envelope files, which the envelope readers and the file stream read back.
+producer waiting for all in-sync replicas and retrying) or a folder of
+Parquet files of keys and values.
 Spark's Kafka sink does not return per-record offsets; read them back with
 a replay of the topic.
 """
@@ -10,7 +10,6 @@ a replay of the topic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -32,29 +31,13 @@ def write_topic_kafka(records: DataFrame, bootstrap_servers: str, topic: str, **
     ).save()
 
 
-def append_to_log_dir(records: DataFrame, path: str, topic: str, partitions: int = 12,
-                      first_offset: int = 0, spread: int = 64) -> None:
-    """Append ``key, value`` records to an envelope directory as a new log segment.
+def publish(records: DataFrame, target: str, topic: str, **extra: str) -> None:
+    """Publish ``key, value`` records to ``topic`` of ``target``.
 
-    Records go to ``partitions`` by a hash of the key (null keys spread by
-    value) and get consecutive offsets per partition from ``first_offset``.
-    Offsets are numbered inside ``spread`` sub-buckets per partition, each
-    starting after the running total of the buckets before it, so no task
-    has to number a whole partition.  The record time is the write time.
+    ``target`` is a Kafka bootstrap list (``host:port,...``) or a folder, to which the
+    records are appended as Parquet for a later load.
     """
-    from pyspark.sql import Window
-
-    part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int")
-    sub = F.pmod(F.xxhash64(F.col("value"), F.col("key")), F.lit(spread)).cast("int")
-    placed = records.select("key", "value", part.alias("partition"), sub.alias("_sub"))
-    sizes = placed.groupBy("partition", "_sub").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("partition").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    w = Window.partitionBy("partition", "_sub").orderBy("value", "key")
-    # ``bases`` has at most partitions x spread rows, fixed by the arguments.
-    env = placed.join(F.broadcast(bases), ["partition", "_sub"]).select(
-        "key", "value", F.lit(topic).alias("topic"), "partition",
-        (F.col("_base") + F.row_number().over(w) - 1 + F.lit(first_offset)).cast("long").alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-    )
-    env.write.mode("append").parquet(path)
+    if "/" in target:
+        records.select("key", "value").write.mode("append").parquet(f"{target.rstrip('/')}/topic={topic}")
+    else:
+        write_topic_kafka(records, target, topic, **extra)

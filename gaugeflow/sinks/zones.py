@@ -14,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# Spark's JSON writer keeps milliseconds unless told otherwise; record times have microseconds.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 CURATED_PARTITIONS = ("sensor", "year", "month", "day")
 HOURLY_PARTITIONS = ("year", "month", "day", "hour")
 DAILY_ROLLUP_PARTITIONS = ("sensor", "year", "month")
@@ -42,7 +44,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as JSON lines, partitioned by ``partition_by``."""
-    w = rebalanced(df, partition_by).write.mode(mode)
+    w = rebalanced(df, partition_by).write.mode(mode).options(**JSON_TIMES)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.json(path)
@@ -62,10 +64,12 @@ def write_daily(df: DataFrame, path: str) -> None:
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """A CSV report with a header row.
+    """A CSV report with a header row; texts keep white space at their ends.
 
     Reports are small aggregates, so by default they are written as one
     file; pass ``single_file=False`` for a large one.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", "true").csv(path)
+    out.write.mode("errorifexists").options(
+        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeflow.config import spread_small_scan
+from gaugeflow.config import SCAN_PARTITIONS
 from gaugeflow.functions.text import utf8_text
 
 MAIN_TOPIC = "telemetry.readings"
@@ -37,14 +37,15 @@ ENVELOPE_SCHEMA = T.StructType(
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def read_envelopes(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_envelopes(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """An archive of envelopes (Parquet) as a batch DataFrame.
 
-    With ``spread``, an archive with fewer splits than cores is spread over
-    the cores before parsing (see :func:`gaugeflow.config.spread_small_scan`).
+    ``partitions``, or else the session setting ``gaugeflow.scan.partitions``, deals the
+    records into that many partitions before they are parsed.  Neither is set by default.
     """
     df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    return spread_small_scan(df) if spread else df
+    partitions = partitions or int(spark.conf.get(SCAN_PARTITIONS, None) or 0)
+    return df.repartition(partitions) if partitions else df
 
 
 def kafka_options(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeflow.sinks.zones import JSON_TIMES
+
 CURATED_SCHEMA = T.StructType(
     [
         T.StructField("value", T.DoubleType()),
@@ -49,6 +51,8 @@ def read_zone(spark: SparkSession, path: str, schema: T.StructType | None = None
     or read).
     """
     reader = spark.read.format(fmt)
+    if fmt == "json":
+        reader = reader.options(**JSON_TIMES)
     if schema is not None:
         reader = reader.schema(schema)
     if merge_schema:

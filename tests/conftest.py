@@ -77,6 +77,8 @@ def canon_rows(rows) -> list[tuple]:
 def _close(a: str, b: str) -> bool:
     if a == b:
         return True
+    if a.lstrip("-").isdigit() and b.lstrip("-").isdigit():
+        return False  # whole numbers are compared exactly
     try:
         x, y = float(a), float(b)
     except ValueError:

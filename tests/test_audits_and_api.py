@@ -7,7 +7,6 @@ import random
 
 import pytest
 from helpers import envelopes, reading, rules
-from pyspark.sql import functions as F
 
 from gaugeflow.operators import log_audit
 from gaugeflow.operators.submissions import validate_submissions
@@ -23,10 +22,6 @@ def keyed_log(spark, rows):
     return out
 
 
-def payload_millis():
-    return F.get_json_object(F.col("value").cast("string"), "$.timestamp").cast("long")
-
-
 def brute_backward_steps(rows):
     steps = {}
     last = {}
@@ -49,7 +44,7 @@ def test_order_audit_matches_a_plain_scan(spark, bucket):
                 continue  # an offset gap
             rows.append((p, o, rng.choice(["a", "b"]), None if rng.random() < 0.1 else rng.randint(0, 50)))
     log = keyed_log(spark, rows + rows[:3])  # three archive copies
-    got = {r.partition: r for r in log_audit.order_audit(log, payload_millis(), bucket_offsets=bucket).collect()}
+    got = {r.partition: r for r in log_audit.order_audit(log, bucket_offsets=bucket).collect()}
     expected_steps = brute_backward_steps(rows)
     for p in (0, 1):
         offsets = [o for q, o, _, _ in rows if q == p]

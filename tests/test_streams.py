@@ -1,12 +1,101 @@
-"""Streaming runs over the smallest archive agree with the batch plans."""
+"""Streams over several batches agree with plain expectations and with the batch plans."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import tempfile
+import uuid
 
+import pytest
 from conftest import canon_rows
 
+from gaugeflow.operators.windows import closed_windows
 from gaugeflow.plans import jobs, stream_jobs
+from gaugeflow.plans.pipelines import Layout, run_etl, run_lake
+from gaugeflow.sinks.zones import write_report
+from gaugeflow.sources.log import ENVELOPE_SCHEMA
+from gaugeflow.sources.zones import RAW_SCHEMA, read_zone
+from gaugeflow.streaming.stream import CheckpointMismatch, Run, Sink, envelope_stream, start_sinks
+
+START = dt.datetime(2025, 3, 1, 12, 0)
+
+
+def record(offset: int, minutes: float, value: float, sensor: str = "temperature", micros: int = 0):
+    """A log record made up for the test, appended at its event time."""
+    when = START + dt.timedelta(minutes=minutes)
+    millis = int(when.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    body = {"sensor": sensor, "value": value, "unit": "C", "timestamp": millis, "source": "dev-1", "anomaly": False}
+    stamp = when.replace(tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return sensor.encode(), json.dumps(body).encode(), "telemetry.readings", 0, offset, stamp, 0
+
+
+def land(spark, folder: str, rows) -> None:
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.fixture
+def folder():
+    return tempfile.mkdtemp(prefix="stream-") + f"/{uuid.uuid4().hex}"
+
+
+def test_late_rows_count_while_their_window_is_open(spark, folder):
+    layout = Layout(f"{folder}/out")
+    batches = [
+        [record(0, 1, 10.0), record(1, 6.5, 20.0)],  # the watermark becomes 12:04:30
+        [record(2, 2, 30.0), record(0, 1, 10.0)],  # late in an open window, and a copy from an earlier batch
+        [record(3, 20, 1.0)],  # closes both windows
+        [record(4, 3, 99.0), record(5, 40, 1.0)],  # late for a closed window
+    ]
+    for rows in batches:
+        land(spark, f"{folder}/in", rows)
+        run_etl(envelope_stream(spark, f"{folder}/in"), layout).wait()
+    windows = spark.read.parquet(layout.zone("windows")).orderBy("window_start").collect()
+    assert [(r["window_start"].minute, r["avg_value"]) for r in windows] == [(0, 20.0), (5, 20.0), (20, 1.0)]
+    flagged = spark.read.parquet(layout.zone("flagged"))
+    assert sorted((r["offset"], r["key"]) for r in flagged.collect()) == [(i, "temperature") for i in range(6)]
+
+
+def test_raw_zone_keeps_microseconds(spark, folder):
+    land(spark, f"{folder}/in", [record(0, 1, 10.0, micros=123_456), record(1, 1, 10.0, micros=1)])
+    layout = Layout(f"{folder}/out")
+    run_lake(envelope_stream(spark, f"{folder}/in"), layout, dedupe=False).wait()
+    raw = read_zone(spark, layout.zone("raw"), RAW_SCHEMA, fmt="json").orderBy("kafka_offset").collect()
+    assert [r["ingestion_ts"].microsecond for r in raw] == [123_456, 1]
+
+
+def test_report_keeps_white_space(spark, folder):
+    write_report(spark.createDataFrame([(" humidity", 1), ("humidity", 2)], "sensor string, n int"), folder)
+    assert {r["sensor"] for r in spark.read.csv(folder, header=True).collect()} == {" humidity", "humidity"}
+
+
+def test_new_checkpoint_on_a_used_sink_is_refused(spark, folder):
+    land(spark, f"{folder}/in", [record(0, 1, 10.0)])
+    stream = envelope_stream(spark, f"{folder}/in")
+    start_sinks([Sink(stream, f"{folder}/out", f"{folder}/first")]).wait()
+    with pytest.raises(CheckpointMismatch):
+        start_sinks([Sink(stream, f"{folder}/out", f"{folder}/second")])
+
+
+def test_failing_second_query_stops_the_first():
+    class Query:
+        def __init__(self, error=None):
+            self.error, self.isActive = error, True
+
+        def exception(self):
+            return self.error
+
+        def awaitTermination(self, timeout):
+            return self.error is not None
+
+        def stop(self):
+            self.isActive = False
+
+    first, second = Query(), Query(RuntimeError("made up for the test"))
+    with pytest.raises(RuntimeError):
+        Run([first, second]).wait()
+    assert not first.isActive
 
 
 def test_restart_on_same_checkpoint_equals_batch(spark, data_dir):
@@ -16,17 +105,15 @@ def test_restart_on_same_checkpoint_equals_batch(spark, data_dir):
     assert canon_rows(resumed.collect()) == canon_rows(batch.collect())
 
 
-def test_closed_stream_windows_equal_batch_rebuild(spark, data_dir):
+def test_stream_writes_exactly_the_closed_windows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     streamed = stream_jobs.three_zone_platform(spark, root)
     rebuilt = jobs.window_stats_backfill(spark, root).select(*streamed.columns)
-    streamed_rows, rebuilt_rows = canon_rows(streamed.collect()), canon_rows(rebuilt.collect())
-    assert streamed_rows
-    assert set(streamed_rows) <= set(rebuilt_rows)
-    assert len(rebuilt_rows) >= len(streamed_rows)
+    closed = closed_windows(rebuilt, jobs._platform_input(spark, root).filter("event_time IS NOT NULL"))
+    assert canon_rows(streamed.collect()) == canon_rows(closed.collect())
 
 
-def test_late_rows_are_behind_their_watermark(spark, data_dir):
+def test_alerts_are_not_repeated(spark, data_dir, folder):
     root = os.path.join(data_dir, "sf0.001")
-    late = stream_jobs.late_rows_dropped(spark, root)
-    assert late.filter("event_time > watermark").count() == 0
+    assert jobs.alerting_consumer(spark, root, group="new-group", state_dir=folder).count() > 0
+    assert jobs.alerting_consumer(spark, root, group="new-group", state_dir=folder).count() == 0
