@@ -26,7 +26,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"[^\s0-9@]*[0-9@]\S*")
 LEAST_DIGITS = {"card": 12, "phone": 7}
-SURE = 0.95
+SURE = 0.95  # needed of a token that repeats a certain mention
+LIKELY = 0.5  # enough for its neighbours
 ROUNDS = 12
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -157,13 +158,14 @@ def implied(text: str, spans: list[Span], field: Field) -> list[Span]:
     if not t.echoes.any():
         return []
     p = beliefs(t, field)
-    label = np.where((p.max(axis=1) >= SURE) & (t.labels == 0), p.argmax(axis=1), 0)
+    label = np.where((p.max(axis=1) >= LIKELY) & (t.labels == 0), p.argmax(axis=1), 0)
+    repeated = (t.echoes == label) & (p.max(axis=1) >= SURE)
     added, i = [], 0
     while i < len(label):
         j = i + 1
         while j < len(label) and label[j] == label[i] and t.spans[j][0] - t.spans[j - 1][1] == 1:
             j += 1
-        if label[i] and (t.echoes[i:j] == label[i]).any():
+        if label[i] and repeated[i:j].any():
             start, end = map(int, (t.spans[i][0], t.spans[j - 1][1]))
             inner = re.search(r"[(+]*\w.*\w", text[start:end], re.S)
             if inner and len(_digits(inner[0])) >= LEAST_DIGITS.get(KINDS[label[i] - 1], 0):
