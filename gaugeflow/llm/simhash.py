@@ -164,7 +164,8 @@ def close_links(prints: DataFrame, radius: int, leaf_size: int = 4096, sample_li
         return pa.table({"a": ids[linked], "b": ids[top[linked]]})
 
     routed = prints.select("simhash", "node").mapInArrow(route, "leaf long, simhash long, node long")
-    return routed.groupBy("leaf").applyInArrow(compare, "a long, b long")
+    # A leaf is little data but much work, so leaves keep partitions of their own.
+    return routed.repartition(max(leaves, 1), "leaf").groupBy("leaf").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
