@@ -188,9 +188,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     def row(doc_id, text, level, chain, following, next_chain):
         new = edited(text, following)
         data = padded(new)
-        # The levels of the part that stays are known already.
-        same = max(len(text[:len(text) - len(text) // 3].encode()) - WINDOW + 1, 0) if len(data) == len(new.encode()) else 0
-        same = min(same, len(level)) if len(padded(text)) == len(text.encode()) else 0
+        # Where neither text was padded, the levels of the part that stays are known already.
+        stays = len(text[:len(text) - len(text) // 3].encode())
+        same = stays - WINDOW + 1 if stays >= 4 * WINDOW else 0
         new_chain = filters(data, np.concatenate([level[:same], levels(data[same:])]), rank)
         digest = hashlib.sha256(new.encode()).hexdigest()
         return (doc_id, len(text), digest, as_text(chain), as_text(new_chain), likeness(chain, new_chain), likeness(chain, next_chain))

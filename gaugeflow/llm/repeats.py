@@ -9,7 +9,6 @@ part are single strings compared.  Text that repeats whole costs one row a phras
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
