@@ -26,15 +26,6 @@ def drop_retries(curated: DataFrame, columns) -> DataFrame:
     return agg.select(*[F.col("_r")[c].alias(c) for c in columns], "copies")
 
 
-def drop_retries_stream(curated_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """The streaming form: retries arrive within ``delay`` of the first copy.
-
-    State per payload is kept for ``delay`` of record time beyond the
-    watermark, then dropped, so it stays bounded.
-    """
-    return curated_stream.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(PAYLOAD_IDENTITY)
-
-
 def latest_versions(curated: DataFrame, columns) -> DataFrame:
     """One row per (sensor, source, timestamp): the version with the greatest record time.
 

@@ -26,19 +26,6 @@ def reading_struct(payload: Column, fields: dict[str, str] | None = None) -> Col
     return J.typed_fields(payload, fields or READING_FIELDS)
 
 
-def parse_readings(decoded: DataFrame, payload: str = "payload", fields: dict[str, str] | None = None,
-                   keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Expand the payload into one column per reading field.
-
-    A payload that is not a JSON object gives nulls for every field, and a
-    field of the wrong JSON type is null; nothing is removed.  ``keep`` names
-    the input columns carried along (log position by default).
-    """
-    fields = fields or READING_FIELDS
-    r = reading_struct(F.col(payload), fields)
-    return decoded.select(*keep, *[r.getField(name).alias(name) for name in fields])
-
-
 def with_event_time(df: DataFrame, millis: str = "timestamp", out: str = "event_time") -> DataFrame:
     """Add ``event_time`` from epoch milliseconds; null when absent or out of range."""
     return df.withColumn(out, millis_to_timestamp(F.col(millis)))

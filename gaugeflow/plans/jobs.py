@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.config import fresh_dir, prepare
-from gaugeflow.functions import json as J
-from gaugeflow.functions.text import shortest_double_text, utf8_text
+from gaugeflow.functions.text import shortest_double_text
 from gaugeflow.operators import corrections, latest, lookups, reports, runs, windows
 from gaugeflow.operators import log_audit
 from gaugeflow.operators.flags import flag_band_limits, flag_upper_limits

@@ -89,16 +89,6 @@ def of_topic(envelopes: DataFrame, topic: str | None) -> DataFrame:
     return envelopes if topic is None else envelopes.filter(F.col("topic") == topic)
 
 
-def distinct_records(df: DataFrame, keys=("topic", "partition", "offset")) -> DataFrame:
-    """One row per record: archive copies of a record count once.
-
-    Copies are equal rows, so any of them may stand for the record.  Callers
-    project and filter *before* this step so that the shuffle carries only the
-    columns they need.
-    """
-    return df.dropDuplicates(list(keys))
-
-
 def decode(envelopes: DataFrame) -> DataFrame:
     """Text key and payload with log position and record time.
 
