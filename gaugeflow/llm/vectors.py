@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.components import components
+from gaugeflow.llm.components import components, top_of
 from gaugeflow.llm.storage import stored
 
 DIMENSIONS = 8
@@ -65,16 +65,33 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def similar_pairs(
+def _counted_elsewhere(x: np.ndarray, y: np.ndarray, lower: np.ndarray, table: int) -> np.ndarray:
+    """Which pairs, met in the own cell of ``x`` in ``table``, are counted in another cell.
+
+    ``x`` and ``y`` hold the cells of both vectors in every table, the own one first.  A pair
+    counts in the first table where it meets; where each lies in the other's own cell, it
+    counts in that of the vector with the lower id.
+    """
+    elsewhere = (y[:, table, :1] == x[:, table]).any(axis=1) & ~lower
+    for t in range(table):
+        elsewhere |= (y[:, t, :1] == x[:, t]).any(axis=1) | (x[:, t, :1] == y[:, t]).any(axis=1)
+    return elsewhere
+
+
+def similar_vectors(
     vectors: DataFrame, threshold: float, tables: int = 3, width: float = 1.6, probes: int = 8, block: int = 2048
 ) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes whose vectors have a cosine of at least ``threshold``.
+    """``node``, ``others`` and ``link`` for vectors with a cosine of at least ``threshold`` to another.
+
+    ``vectors`` holds distinct vectors ``embedding`` with an id ``node`` and a number of
+    ``copies`` each.  The sum of ``others`` over the rows of a node is the number of
+    copies of all vectors similar to it, and the links have the components of all similar
+    pairs.  The pairs themselves never leave the task that compares them.
 
-    ``vectors`` holds distinct vectors ``embedding`` with an id ``node`` each.  Every
-    vector is indexed in its own cell and looked up in the neighbouring ones.  At a cosine
-    of 0.9 a table finds about three pairs in four, so three tables miss one or two in a
-    hundred, and far fewer of closer pairs.  A cell with more than ``block`` vectors is
-    compared in parts that meet pairwise, each in a task of its own.
+    Every vector is indexed in its own cell and looked up in the neighbouring ones.  At a
+    cosine of 0.9 a table finds about three pairs in four, so three tables miss one or two
+    in a hundred, and far fewer of closer pairs.  A cell with more than ``block`` vectors
+    is compared in parts that meet pairwise, each in a task of its own.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,43 +100,57 @@ def similar_pairs(
             for size in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 unit = _unit(_rows(part.column("embedding")))
+                found = np.stack([cells(unit, table, width, probes) for table in range(tables)], axis=1)
+                row = pa.array(np.repeat(np.arange(len(unit)), probes + 1))
+                taken = part.take(row)
+                known = pa.array(list(found.reshape(len(unit), -1)), pa.list_(pa.int64())).take(row)
+                own = np.tile(np.arange(probes + 1) == 0, len(unit))
                 for table in range(tables):
-                    found = cells(unit, table, width, probes)
-                    row = np.repeat(np.arange(len(unit)), probes + 1)
-                    taken = part.take(pa.array(row))
-                    own = np.tile(np.arange(probes + 1) == 0, len(unit))
-                    columns = [pa.array(np.full(len(row), size, np.int32)), pa.array(found.ravel()), pa.array(own), taken.column("node"), taken.column("embedding")]
-                    yield pa.RecordBatch.from_arrays(columns, ["size", "cell", "own", "node", "embedding"])
-
-    def compare(cell: pa.Table) -> pa.Table:
-        own = cell.column("own").to_numpy()
-        nodes, unit = cell.column("node").to_numpy(), _unit(_rows(cell.column("embedding").combine_chunks()))
-        left = np.flatnonzero(own & cell.column("left").to_numpy())
-        right = np.flatnonzero(cell.column("right").to_numpy())
-        found = [np.zeros((0, 2), np.int64)]
-        for at in range(0, len(left), 256):
-            rows = left[at:at + 256]
-            i, j = np.nonzero(unit[rows] @ unit[right].T >= threshold)
-            pairs = np.stack([nodes[rows[i]], nodes[right[j]]], axis=1)
-            found.append(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+                    columns = [np.full(len(row), size, np.int32), np.full(len(row), table, np.int32), found[:, table].ravel(), own]
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, columns), known, *taken.columns], ["size", "table", "cell", "own", "cells", *taken.schema.names]
+                    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
+        unit = _unit(_rows(group.column("embedding").combine_chunks()))
+        known = np.stack(group.column("cells").to_numpy()).reshape(len(node), tables, probes + 1)
+        table = group.column("table")[0].as_py()
+        left = np.flatnonzero(group.column("left").to_numpy())
+        right = np.flatnonzero(group.column("right").to_numpy())
+        others, root = np.zeros(len(node), np.int64), np.arange(len(node))
+        step = max(1, (1 << 17) // max(len(right), 1))
+        for at in range(0, len(left), step):
+            rows = left[at:at + step]
+            close = unit[rows] @ unit[right].T >= threshold
+            i, j = np.nonzero(close)
+            x, y = rows[i], right[j]
+            close[i, j] = ~_counted_elsewhere(known[x], known[y], node[x] < node[y], table)
+            others[rows] += close @ copies[right]
+            others[right] += copies[rows] @ close
+            for k in np.flatnonzero(close.any(axis=1)):
+                tops = np.unique(top_of(root, np.append(right[close[k]], rows[k])))
+                root[tops] = tops[0]
+        found = others > 0
+        return pa.table({"node": node[found], "others": others[found], "link": node[top_of(root, root)[found]]})
 
     kind = dict(vectors.dtypes)["embedding"]
-    placed = vectors.select("node", "embedding").mapInArrow(
-        index, f"size int, cell long, own boolean, node long, embedding {kind}"
+    placed = vectors.select("node", "copies", "embedding").mapInArrow(
+        index, f"size int, table int, cell long, own boolean, cells array<long>, node long, copies long, embedding {kind}"
     )
-    full = placed.groupBy("size", "cell").count().filter(F.col("count") > block)
-    parts = full.select("size", "cell", F.ceil(F.col("count") / block).cast("int").alias("parts"))
+    key = ["size", "table", "cell"]
+    full = placed.groupBy(*key).count().filter(F.col("count") > block)
+    parts = full.select(*key, F.ceil(F.col("count") / block).cast("int").alias("parts"))
     n = F.coalesce("parts", F.lit(1))
-    part = F.pmod(F.xxhash64("node"), n).cast("int")
     # Part i meets part j in the group (i, j): its own vectors on the left, all of the other's on the right.
-    meets = F.explode(F.sequence(F.lit(0), n - 1))
-    dealt = placed.join(parts, ["size", "cell"], "left").withColumn("part", part).withColumn("other", meets)
-    left = dealt.filter("own").select("*", F.col("part").alias("i"), F.col("other").alias("j"), F.lit(True).alias("left"), (F.col("part") == F.col("other")).alias("right"))
-    right = dealt.filter(~F.col("own") | (F.col("part") != F.col("other"))).select("*", F.col("other").alias("i"), F.col("part").alias("j"), F.lit(False).alias("left"), F.lit(True).alias("right"))
-    groups = left.unionByName(right).select("size", "cell", "i", "j", "own", "left", "right", "node", "embedding")
-    return groups.groupBy("size", "cell", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    dealt = placed.join(parts, key, "left").withColumns(
+        {"part": F.pmod(F.xxhash64("node"), n).cast("int"), "other": F.explode(F.sequence(F.lit(0), n - 1))}
+    )
+    same = F.col("part") == F.col("other")
+    left = dealt.filter("own").withColumns({"i": F.col("part"), "j": F.col("other"), "left": F.lit(True), "right": same})
+    right = dealt.filter(~F.col("own") | ~same).withColumns({"i": F.col("other"), "j": F.col("part"), "left": F.lit(False), "right": F.lit(True)})
+    groups = left.unionByName(right).select(*key, "i", "j", "left", "right", "cells", "node", "copies", "embedding")
+    return groups.groupBy(*key, "i", "j").applyInArrow(compare, "node long, others long, link long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -144,13 +175,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
         .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
-    pairs = stored(similar_pairs(distinct, threshold), "vector-pairs")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = distinct.select(F.col("node").alias("b"), "copies")
-    others = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
+    similar = stored(similar_vectors(distinct, threshold), "similar-vectors")
+    others = similar.groupBy("node").agg(F.sum("others").alias("others"))
     found = (
         distinct.join(others, "node", "left")
-        .join(components(pairs, "a", "b"), "node", "left")
+        .join(components(similar, "node", "link"), "node", "left")
         .select("embedding", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     )
     return known.join(found, "embedding", "left").select(

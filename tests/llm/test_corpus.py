@@ -129,12 +129,19 @@ def test_similar_vectors(spark):
     assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
 
 
-def test_hot_cells_are_compared_in_parts(spark):
+def test_each_pair_of_a_hot_cell_counts_once(spark):
     package_on_workers(spark)
     rng = np.random.default_rng(4)
-    rows = rng.standard_normal(16) + 0.01 * rng.standard_normal((90, 16))
-    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "node long, embedding array<double>")
-    assert vectors.similar_pairs(table, 0.9, block=20).count() == 90 * 89 // 2
+    rows = np.repeat(rng.standard_normal((3, 16)), 50, axis=0) + 0.15 * rng.standard_normal((150, 16))
+    table = spark.createDataFrame([(i, 1 + i % 3, r.tolist()) for i, r in enumerate(rows)], "node long, copies long, embedding array<double>")
+    found = vectors.similar_vectors(table, 0.9, tables=6, probes=16, block=20).collect()
+    got = collections.Counter()
+    for r in found:
+        got[r["node"]] += r["others"]
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.9) & ~np.eye(150, dtype=bool)
+    assert [got[i] for i in range(150)] == (close @ (1 + np.arange(150) % 3)).tolist()
+    assert len(found) < close.sum()
 
 
 def test_personal_data():
