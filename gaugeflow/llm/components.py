@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.storage import stored
 
 
-def top_of(root: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The rows that ``at`` lead to, where ``root`` links each row to one of its group."""
-    while (root[at] != at).any():
-        at = root[at]
-    return at
-
-
 def _star(links: DataFrame, small: bool) -> DataFrame:
     """Connect each node's higher (or, if ``small``, lower) neighbours to the lowest one near it.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gaugeflow.llm.components import components, top_of
+from gaugeflow.llm.components import components
 from gaugeflow.llm.storage import stored
 
 SEED = 42
@@ -112,6 +112,12 @@ def link_close(prints: np.ndarray, radius: int, block: int = 1024) -> np.ndarray
     point parts them; these are compared with each other, a few rows at a time.
     """
     root = np.arange(len(prints))
+
+    def find(at: np.ndarray) -> np.ndarray:
+        while (root[at] != at).any():
+            at = root[at]
+        return at
+
     stack = [root.copy()]
     while stack:
         rows = stack.pop()
@@ -123,9 +129,9 @@ def link_close(prints: np.ndarray, radius: int, block: int = 1024) -> np.ndarray
         for at in range(0, len(rows), step):
             close = np.bitwise_count(own[at:at + step, None] ^ own[None, at:]) <= radius
             for i in np.flatnonzero(close.sum(axis=1) > 1):
-                tops = np.unique(top_of(root, rows[at:][close[i]]))
+                tops = np.unique(find(rows[at:][close[i]]))
                 root[tops] = tops[0]
-    return top_of(root, root)
+    return find(root)
 
 
 def close_links(prints: DataFrame, radius: int, leaf_size: int = 4096, sample_limit: int = 1 << 20) -> DataFrame:
