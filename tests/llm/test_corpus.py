@@ -148,6 +148,16 @@ def test_personal_data():
     assert personal.certain("") == [] and not personal.implied("42 and 42", [], field)
 
 
+def test_personal_data_beside_long_runs():
+    """Runs that only look like the start of a mention are read once, and the mentions made up here are still found."""
+    run = "z" * 500_000 + " " + "1" * 500_000
+    text = f"{run} a@b a@b.c_d@e.f 1.2.3 1.2.3.4.5"
+    at = len(run) + 1
+    assert [(personal.KINDS[k], text[a:b], a - at) for a, k, b in personal.certain(text)] == [
+        ("email", "a@b.c", 4), ("email", "_d@e.f", 9), ("ip", "1.2.3.4", 22),
+    ]
+
+
 def test_personal_data_of_all_rows(docs, texts):
     assert personal.find(docs).filter("base = '' AND spans = ''").count() == len(texts)
 
