@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.time import day_predicate, seconds_between
@@ -280,3 +280,27 @@ def alerts_daily(curated: DataFrame) -> DataFrame:
     """Flagged rows per UTC day, source and sensor, most alerts first within a day."""
     counts = curated.filter("is_anomaly").groupBy(F.to_date("event_time").alias("dt"), "source", "sensor")
     return counts.agg(F.count("*").alias("alerts")).orderBy("dt", F.desc("alerts"), F.asc_nulls_last("source"), "sensor")
+
+
+def peer_bias(curated: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per device and sensor: how far it reads from the other devices of its city, within the alert limits.
+
+    ``sites`` gives each ``source`` its ``city``.  Each day compares the device's mean with
+    the mean of all its peers' readings; ``bias`` is the mean over the ``days`` on which
+    both have readings, positive where the device reads higher.
+    """
+    own = (
+        curated.filter(~F.col("is_anomaly") & F.col("event_time").isNotNull())
+        .groupBy("source", "sensor", F.to_date("event_time").alias("dt"))
+        .agg(F.sum("value").alias("total"), F.count("value").alias("n"))
+        .join(sites.select("source", "city"), "source")
+    )
+    city = Window.partitionBy("city", "sensor", "dt")
+    peers = own.withColumns({"peer_total": F.sum("total").over(city) - F.col("total"), "peer_n": F.sum("n").over(city) - F.col("n")})
+    difference = F.col("total") / F.col("n") - F.col("peer_total") / F.col("peer_n")
+    return (
+        peers.filter("peer_n > 0")
+        .groupBy("source", "sensor", "city")
+        .agg(F.count("*").alias("days"), F.avg(difference).alias("bias"))
+        .select("source", "sensor", "city", "days", "bias")
+    )

@@ -240,6 +240,13 @@ def city_indoor_outdoor_daily(spark: SparkSession, root: str) -> DataFrame:
                                         lookups.parse_weather(wr), cities)
 
 
+def device_bias_against_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that read too high or too low, against the other devices of their city."""
+    sites, cities = _tables(spark, root, "sites", "cities")
+    placed = lookups.resolve_cities(sites, cities).filter("status = 'resolved'").withColumnRenamed("city_key", "city")
+    return reports.peer_bias(curated_rows(spark, root), placed)
+
+
 def site_activity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Registry against observations: silent, unregistered and decommissioned-but-reporting sources."""
     (sites,) = _tables(spark, root, "sites")

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from helpers import envelopes, reading, rules
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import reports
 from gaugeflow.plans.curate import curate
@@ -50,3 +51,20 @@ def test_trend_hours_and_alerts(curated):
     assert [tuple(r) for r in reports.alerts_daily(curated).collect()] == [
         (day, "site-1", "humidity", 2), (day, "site-1", "pressure", 2),
     ]
+
+
+def test_bias_against_the_other_devices_of_a_city(spark):
+    rows = [
+        ("a", "co2", 12.0, "2025-03-01 10:00:00", False), ("a", "co2", 14.0, "2025-03-01 11:00:00", False),
+        ("b", "co2", 10.0, "2025-03-01 10:00:00", False), ("c", "co2", 4.0, "2025-03-01 12:00:00", False),
+        ("c", "co2", 7.0, "2025-03-01 13:00:00", False), ("a", "co2", 20.0, "2025-03-02 10:00:00", False),
+        ("b", "co2", 19.0, "2025-03-02 10:00:00", False), ("b", "co2", 900.0, "2025-03-02 10:00:00", True),
+        ("a", "co2", 5.0, "2025-03-03 10:00:00", False), ("d", "co2", 1.0, "2025-03-01 10:00:00", False),
+        ("x", "co2", 1.0, "2025-03-01 10:00:00", False), ("a", "co2", 5.0, None, False), ("b", "co2", 5.0, None, False),
+    ]
+    curated = spark.createDataFrame(rows, "source string, sensor string, value double, event_time string, is_anomaly boolean")
+    curated = curated.withColumn("event_time", F.col("event_time").cast("timestamp"))
+    sites = spark.createDataFrame([("a", "m"), ("b", "m"), ("c", "m"), ("d", "n")], "source string, city string")
+    got = {r["source"]: (r["city"], r["days"], round(r["bias"], 9)) for r in reports.peer_bias(curated, sites).collect()}
+    # a: 13 against the mean of 10, 4 and 7, then 20 against 19; c: 5.5 against the mean of 12, 14 and 10.
+    assert got == {"a": ("m", 2, 3.5), "b": ("m", 2, -0.125), "c": ("m", 1, -6.5)}
