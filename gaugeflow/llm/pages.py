@@ -19,15 +19,17 @@ from pyspark.sql import DataFrame
 
 LABELLED = Path(__file__).with_name("labelled_pages.html")
 
-#: A comment, an element without readable text, a tag, or text; in this order.
+#: A comment, the start of an element without readable text, a tag, or text; in this order.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|head|title|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|title|textarea|select|iframe)(?=[\s/>])([^>]*)>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>"
     r"|((?:[^<]|<(?![a-zA-Z/!?]))+|<)",
     re.S | re.I,
 )
+#: Without an end tag, these reach to the end of the page; of others only the tag is skipped.
+RAW = frozenset(("script", "style", "title", "textarea", "iframe"))
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -74,28 +76,41 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for match in TOKEN.finditer(html):
-        text = match[5]
+    at, endless = 0, set()  # what has no end tag is looked for once, however often it starts
+    while match := TOKEN.match(html, at):
+        at = match.end()
+        if match[1]:
+            hidden = match[1].lower()
+            if hidden in endless or hidden == "svg" and match[2].endswith("/"):
+                continue
+            if end := re.compile(rf"</{hidden}\s*>", re.I).search(html, at):
+                at = end.end()
+            elif hidden in RAW:
+                break
+            else:
+                endless.add(hidden)
+            continue
+        text = match[6]
         if text is not None:
             parts.append(text)
             linked += len(text.split()) if in_link else 0
             continue
-        tag = (match[3] or "").lower()
+        tag = (match[4] or "").lower()
         if tag in INLINE:
-            in_link = not match[2] if tag == "a" else in_link
+            in_link = not match[3] if tag == "a" else in_link
         elif tag == "br":
             parts.append(" ")
         elif tag:
             close()
-            if match[2]:
-                at = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
-                if at:
-                    del open_tags[at:]
+            if match[3]:
+                opened = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
+                if opened:
+                    del open_tags[opened:]
             elif tag not in ("hr", "input", "meta", "link", "source", "col", "area", "base", "embed", "param", "track"):
                 if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_tags[-1][0] == tag:
                     open_tags.pop()  # these end where the next one begins
-                label = re.search(r"keep=\"(\d)\"", match[4])
-                open_tags.append((tag, _region(tag, match[4], open_tags[-1][1]), label[1] if label else None))
+                label = re.search(r"keep=\"(\d)\"", match[5])
+                open_tags.append((tag, _region(tag, match[5], open_tags[-1][1]), label[1] if label else None))
     close()
     return found
 

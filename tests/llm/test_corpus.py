@@ -235,3 +235,14 @@ def test_long_comments_are_not_main_text():
     words = "word " * 60
     page = f"<article><p>Short.</p></article><div class='comments'><p>{words}</p></div><footer>{words}</footer><p>{words}</p>"
     assert pages.main_text(page, pages.train()) == "Short. " + words.strip()
+
+
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><body>",
+    "<head><style>p {}</style></head><body><svg class='icon' viewBox='0 0 9 9'/>",
+    "<body><svg><path d='M0 0'></svg><svg/><svg-icon name='x'></svg-icon>",
+    "<body><template><select>",
+])
+def test_main_text_after_elements_without_end_tag(start):
+    page = f"{start}<article><p>It rained all day.</p></article><svg><text>Logo</text></svg></body></html>"
+    assert pages.main_text(page, pages.train()) == "It rained all day."
