@@ -41,6 +41,11 @@ ASIDE_NAMES = frozenset(
     "masthead menu nav navigation navbar newsletter notice popup promo related share sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name.  Others, as in ``no-sidebar`` or ``comments-open``, tell of a page's layout.
+BESIDE = frozenset(
+    "area article bar block blog bottom box button buttons form global icons inner item items link links list main message "
+    "post primary secondary section site text top".split()
+)
 
 
 class Block(NamedTuple):
@@ -51,14 +56,22 @@ class Block(NamedTuple):
     keep: str | None  # the label, on training pages only
 
 
+def _names_aside(name: str) -> bool:
+    """Whether a whole class, id or role names other matter: ``sidebar`` and ``site-footer`` do, ``has-sidebar`` does not."""
+    words = set(re.findall(r"(?<![a-z0-9])[a-z]+", name))
+    return not ASIDE_NAMES.isdisjoint(words) and words <= ASIDE_NAMES | BESIDE
+
+
 def _region(tag: str, attributes: str, around: int) -> int:
     """What a container says of its blocks; a header within the main text belongs to it."""
     if tag in MAIN:
         return 1
     if tag in ASIDE:
         return around if tag == "header" and around == 1 else -1
-    names = {n for value in NAMED.findall(attributes) for n in re.split(r"[^a-z]+", value.lower())} if attributes else ()
-    return -1 if not ASIDE_NAMES.isdisjoint(names) else around
+    if tag in ("html", "body") or not attributes:
+        return around
+    names = (name for value in NAMED.findall(attributes) for name in value.strip("\"'").lower().split())
+    return -1 if any(map(_names_aside, names)) else around
 
 
 def blocks(html: str) -> list[Block]:

@@ -246,3 +246,14 @@ def test_long_comments_are_not_main_text():
 def test_main_text_after_elements_without_end_tag(start):
     page = f"{start}<article><p>It rained all day.</p></article><svg><text>Logo</text></svg></body></html>"
     assert pages.main_text(page, pages.train()) == "It rained all day."
+
+
+@pytest.mark.parametrize("wrapper", [
+    "<body class='single no-sidebar'><div>", "<body class='sidebar'><div>", "<body><div class='has-sidebar'>", "<body><div id=page class='comments-open ad-free'>",
+])
+def test_main_text_in_wrappers_named_for_their_layout(wrapper):
+    story = "The lake froze over early that winter, and by December the ice carried horses and carts from one shore to the other."
+    aside = "Great story, I remember that winter very well because my father worked at the mill in those days."
+    others = "".join(f"<div class='{name}'><p>{aside}</p></div>" for name in ("sidebar", "wide site-footer", "ad-300x250", "cookie-notice"))
+    page = f"<html>{wrapper}<div><p>{story}</p><p>{story}</p></div>{others}</div></body></html>"
+    assert pages.main_text(page, pages.train()) == f"{story} {story}"
