@@ -2,7 +2,8 @@
 
 Patterns find the certain cases.  A conditional random field then labels the tokens
 that hold digits or an at sign: neighbouring tokens share a potential, and so do equal
-tokens anywhere in the document.  Message passing over this loopy graph carries a label
+tokens anywhere in the document, and the parts of a phone number that is written once with
+and once without its country code.  Message passing over this loopy graph carries a label
 from a certain mention to others that no pattern catches, such as a phone number
 without its country code.
 """
@@ -29,6 +30,7 @@ TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 LEAST_DIGITS = {"card": 12, "phone": 7}
 SURE = 0.95  # needed of a token that repeats a certain mention
 LIKELY = 0.5  # enough for its neighbours
+SAME_NUMBER = 10.0  # log potential of equal labels where 7 or more digits agree, which hardly happens by chance
 ROUNDS = 12
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -69,21 +71,52 @@ class Tokens(NamedTuple):
     labels: np.ndarray  # 0 for none, else kind + 1, by the patterns
     chain: np.ndarray  # pairs of neighbours
     skip: np.ndarray  # pairs of equal tokens: each with the one before
+    parts: np.ndarray  # pairs of tokens with the same digits of one phone number
     echoes: np.ndarray  # label of the certain mentions that an uncertain token repeats, else 0
 
 
+def _shortened(text: str, spans: list[Span], at: np.ndarray, digits: list[str], labels: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of a token of a certain phone number and an uncertain one that repeats its digits.
+
+    The repeat is a run of neighbouring tokens.  It may lack digits at the start, down to
+    the last 7, and may start with zeros of its own, as national numbers do.
+    """
+    phone, least = KINDS.index("phone"), LEAST_DIGITS["phone"]
+    known: dict[str, np.ndarray] = {}  # the token that holds each digit
+    for start, kind, end in spans:
+        if kind == phone:
+            holders = np.searchsorted(at[:, 0], [m.start() + start for m in re.finditer("[0-9]", text[start:end])], "right") - 1
+            number = _digits(text[start:end])
+            known.update((number[-n:], holders[-n:]) for n in range(least, len(number) + 1))
+    for last in range(len(at) if known else 0):
+        first, number, found = last, "", None
+        while first >= 0 and not labels[first] and 0 < len(digits[first]) <= 18 - len(number):
+            if first < last and at[first + 1][0] - at[first][1] != 1:
+                break
+            number = digits[first] + number
+            if number.lstrip("0") in known:
+                found = first, known[number.lstrip("0")]
+            first -= 1
+        if found:
+            behind = 0  # digits between the token and the end of the number
+            for i in range(last, found[0] - 1, -1):
+                yield int(found[1][max(-1 - behind, -len(found[1]))]), i
+                behind += len(digits[i])
+
+
 def tokens(text: str, spans: list[Span]) -> Tokens:
-    bounds, shapes, keys = [], [], []
+    bounds, shapes, keys, numbers = [], [], [], []
     for m in TOKEN.finditer(text):
         word = m[0]
         digits = _digits(word)
         bounds.append(m.span())
+        numbers.append(digits)
         keys.append(digits if len(digits) >= 6 else word.lower() if len(word) >= 6 else None)
         n = len(digits)
         shapes.append((1, "@" in word, word.count(".") == 3, "-" in word, "(" in word, "+" in word, n < 3, 3 <= n < 7, 7 <= n < 12, n >= 12, n == len(word)))
     at = np.array(bounds, int).reshape(-1, 2)
     labels = np.zeros(len(at), int)
-    for start, kind, end in spans:
+    for start, kind, end in sorted(spans, key=lambda span: span[1]):  # a phone number may also pass as a card's
         labels[np.searchsorted(at[:, 1], start, "right"):np.searchsorted(at[:, 0], end)] = kind + 1
     near = np.flatnonzero(at[1:, 0] - at[:-1, 1] == 1)
     last: dict[str, int] = {}
@@ -95,8 +128,10 @@ def tokens(text: str, spans: list[Span]) -> Tokens:
             last[key] = i
     known = {key: label for key, label in zip(keys, labels) if key and label}
     echoes = np.array([0 if label else known.get(key, 0) for key, label in zip(keys, labels)], int)
+    parts = np.array([*_shortened(text, spans, at, numbers, labels)], int).reshape(-1, 2)
+    echoes[parts[:, 1]] = labels[parts[:, 0]]
     chain, skips = np.stack([near, near + 1], 1), np.array(skip, int).reshape(-1, 2)
-    return Tokens(at, np.array(shapes, float).reshape(-1, 11), labels, chain, skips, echoes)
+    return Tokens(at, np.array(shapes, float).reshape(-1, 11), labels, chain, skips, parts, echoes)
 
 
 class Field(NamedTuple):
@@ -137,10 +172,11 @@ def beliefs(t: Tokens, field: Field) -> np.ndarray:
     """Label probabilities of each token by loopy message passing; certain labels are fixed."""
     own = t.shapes @ field.shape
     own -= np.logaddexp.reduce(own, axis=1, keepdims=True)
-    own[t.labels > 0] = np.where(np.eye(own.shape[1], dtype=bool)[t.labels[t.labels > 0]], 0.0, -30.0)
-    ends = np.vstack([t.chain, t.skip])
+    own[t.labels > 0] = np.where(np.eye(own.shape[1], dtype=bool)[t.labels[t.labels > 0]], 0.0, -1e9)
+    ends = np.vstack([t.chain, t.skip, t.parts])
     source, target = np.r_[ends[:, 0], ends[:, 1]], np.r_[ends[:, 1], ends[:, 0]]
-    pair = np.concatenate([np.repeat(field.chain[None], len(t.chain), 0), np.repeat(field.skip[None], len(t.skip), 0)])
+    potentials = (field.chain, t.chain), (field.skip, t.skip), (SAME_NUMBER * np.eye(own.shape[1]), t.parts)
+    pair = np.concatenate([np.repeat(potential[None], len(pairs), 0) for potential, pairs in potentials])
     pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
     back = np.r_[np.arange(len(ends)) + len(ends), np.arange(len(ends))]
     sent = np.zeros((len(source), own.shape[1]))

@@ -148,6 +148,23 @@ def test_personal_data():
     assert personal.certain("") == [] and not personal.implied("42 and 42", [], field)
 
 
+@pytest.mark.parametrize("full, short", [
+    ("+1-602-555-0417", "602-555-0417"),
+    ("+1-602-555-0417", "(602) 555 0417"),
+    ("+1 602 555 0417", "6025550417"),
+    ("+44 20 7946 0958", "020 7946 0958"),
+    ("+44 20 7946 0958", "0044 20 79460958"),
+    ("+33 1 23 45 67 89", "01 23 45 67 89"),
+])
+def test_phone_numbers_without_their_country_code(full, short):
+    """The numbers are made up.  A repeat is found before and after the full form; another number is not one."""
+    plain = "Plain text with 42 numbers, 1300 words and 12 pages of 2024. Again 42 numbers, 130000 words, 130000 signs."
+    field = personal.fit([f"Call {full} today.", f"Write to {full} or {full} in 2024."] * 3 + [plain] * 20)
+    text = f"Ask {short} in May. Call {full} today, not 999-555-0418 or 030 1234 5678. Again: {short}."
+    found = personal.implied(text, personal.certain(text), field)
+    assert [(personal.KINDS[k], text[a:b]) for a, k, b in found] == [("phone", short)] * 2
+
+
 def test_personal_data_beside_long_runs():
     """Runs that only look like the start of a mention are read once, and the mentions made up here are still found."""
     run = "z" * 500_000 + " " + "1" * 500_000
