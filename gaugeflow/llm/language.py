@@ -21,6 +21,8 @@ LEVEL = 5
 #: Texts are encoded in parts of this many bytes, so that a long text cannot outgrow what the
 #: dictionary tells; a close call is judged again in the smaller parts.
 PARTS = (2048, 256)
+#: Letter noise stays below this margin nearly always, texts of a learned language hardly ever.
+MARGIN = 0.015
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -77,7 +79,7 @@ def classify(
     return best, margin, len(data)
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.001, min_bytes: int = 256) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MARGIN, min_bytes: int = 256) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to ``docs``, from ``text`` alone.
 
     A null text or one without letters is ``und`` and rejected.  So is a text of at

@@ -221,6 +221,16 @@ def test_languages(spark):
     assert all(r["lang_pred"] == "und" and r["rejected"] for r in found if r["doc_id"] >= 90)
 
 
+def test_texts_of_no_learned_language_are_rejected():
+    """Words and letter noise are made up here."""
+    rng = random.Random(5)
+    kinds = {"en": "the of and ing tion that with from".split(), "de": "der und sch ein nicht auch für über".split()}
+    encoders = language._encoders({lang: " ".join(rng.choices(words, k=5000)).encode() for lang, words in kinds.items()})
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n)) for n in (100, 300, 1000) * 5]
+    assert all(language.classify(text, encoders, language.MARGIN)[1] < language.MARGIN for text in noise)
+    assert all(language.classify(" ".join(rng.choices(kinds["de"], k=n)), encoders, language.MARGIN)[1] >= language.MARGIN for n in (100, 1000))
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).collect()
     by_source = collections.defaultdict(list)
