@@ -46,6 +46,12 @@ def _due(share: Column) -> Column:
     return F.least(F.lit(1.0), area / (first + F.sqrt(F.greatest(first * first + change * area, F.lit(0.0)))))
 
 
+def _sized(docs: DataFrame, *others: Column) -> DataFrame:
+    """What the mix needs of each row; ``_tie`` orders rows that repeat a ``doc_id``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("_tie"), *others)
+
+
 def mix(
     docs: DataFrame,
     schedules: Sequence[tuple[float, float]] = SCHEDULES,
@@ -63,11 +69,17 @@ def mix(
     ``position`` for each time that the document is used.  A null or blank text has
     size 0 and is never taken.
     """
-    spark: SparkSession = docs.sparkSession
-    sized = stored(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "sizes",
-    )
+    return _mix(stored(_sized(docs), "sizes"), schedules, total_share, most_repeats).drop("_tie")
+
+
+def _mix(
+    sized: DataFrame,
+    schedules: Sequence[tuple[float, float]] = SCHEDULES,
+    total_share: float = 1.5,
+    most_repeats: int = 2,
+) -> DataFrame:
+    """:func:`mix` of rows with a size; further columns pass through."""
+    spark: SparkSession = sized.sparkSession
     sources = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     weights = [sum(schedules[i % len(schedules)]) / 2 for i in range(len(sources))]
@@ -82,7 +94,7 @@ def mix(
     )
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     spread = spread_for(sum(r["rows"] for r in sources))
-    begun = running_total(placed, ["_nth"], F.xxhash64("doc_id"), ["doc_id", "size"], F.col("size"), spread, "_start")
+    begun = running_total(placed, ["_nth"], F.xxhash64("doc_id"), ["doc_id", "size", "_tie"], F.col("size"), spread, "_start")
 
     def take(nth: Column) -> Column:
         start = F.col("_start") + nth * F.col("source_size")
@@ -93,7 +105,7 @@ def mix(
     return (
         begun.withColumn("takes", takes)
         .withColumn("taken", F.aggregate("takes", F.lit(0).cast("long"), lambda total, t: total + t["words"]))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "takes")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "takes", *sized.columns[3:])
     )
 
 
@@ -102,12 +114,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document comes once for each take that covers at least half of it, always with
     its whole text, so a source's words differ from its target by half a document at most.
+    Rows stay whole through the mix, so those without a ``doc_id`` or with a repeated one
+    are used like any other.
     """
     used = (
-        mix(docs, **options)
-        .select(F.col("doc_id").alias("_doc"), "size", F.explode("takes").alias("take"))
+        _mix(_sized(docs, F.struct(*docs.columns).alias("_document")), **options)
+        .select("doc_id", "size", "_document", F.explode("takes").alias("take"))
         .filter(2 * F.col("take.words") >= F.col("size"))
-        .select("_doc", F.col("take.position").alias("_position"))
     )
-    joined = docs.join(used, F.col("doc_id") == F.col("_doc"))
-    return joined.orderBy("_position", "doc_id").select(*docs.columns)
+    return used.orderBy("take.position", "doc_id").select("_document.*")

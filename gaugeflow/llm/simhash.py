@@ -13,7 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -191,8 +191,22 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
 def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the lowest ``doc_id``.
 
-    Rows with a null ``doc_id`` cannot be told apart and stay.
+    Rows that repeat a ``doc_id`` are told apart by their texts.  Rows with a null
+    ``doc_id`` stay.
     """
-    groups = near_duplicates(docs, words, radius)
-    others = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words, radius)
+    firsts = (
+        groups.select(F.col("doc_id").alias("_key"), "component_id")
+        .join(keyed.select("_key", "doc_id"), "_key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct("doc_id", "_key")).alias("_first"))
+        .select(F.col("_first._key").alias("_key"), F.lit(True).alias("_kept"))
+    )
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return (
+        keyed.join(firsts, "_key", "left")
+        .withColumn("_nth", nth)
+        .filter(F.col("_key").isNull() | F.col("_kept") & (F.col("_nth") == 1))
+        .select(*docs.columns)
+    )

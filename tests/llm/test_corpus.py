@@ -244,6 +244,18 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_rows_without_an_id_or_with_a_repeated_one(spark):
+    package_on_workers(spark)
+    rng = random.Random(7)
+    a, b, c, d = (" ".join(str(rng.random()) for _ in range(50)) for _ in range(4))
+    rows = [(3, a, "x"), (5, a, "x"), (5, b, "x"), (None, c, "x"), (None, d, "x"), (7, d + "!", "x"), (8, c[::-1], "x"), (8, c[::-1], "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = collections.Counter(map(tuple, simhash.drop_near_duplicates(table).collect()))
+    assert kept == collections.Counter(set(rows) - {(5, a, "x")})
+    used = collections.Counter(map(tuple, mixing.mixed_documents(table, total_share=2.0).collect()))
+    assert used == collections.Counter(rows * 2)
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter(F.lit(False))
     assert packing.pack_documents(none).count() == 0
