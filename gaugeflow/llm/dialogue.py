@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import cmp_to_key
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -156,12 +156,17 @@ def _route(parts: list[dict]) -> Iterator[tuple]:
         end, closing = start, 0
 
 
+def _batched(rows: Iterable[tuple], schema: pa.Schema, size: int = 10_000) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while part := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
+
+
 def _routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, parts in groupby(rows, key=itemgetter("conv_id")):
-        columns = zip(*_route(list(parts)))
-        names = ["conv_id", "segment", "start", "end", "closing", "cost", "illegal"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+    names = ["conv_id", "segment", "start", "end", "closing", "cost", "illegal"]
+    routes = (row for _, parts in groupby(rows, key=itemgetter("conv_id")) for row in _route(list(parts)))
+    return _batched(routes, pa.schema([(name, pa.int64()) for name in names]))
 
 
 def trace(segment: pa.Table) -> pa.Table:
@@ -270,16 +275,18 @@ def repair(turns: DataFrame, segment: int = 8192) -> tuple[DataFrame, DataFrame]
 
 
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for conv_id, edits in groupby(rows, key=itemgetter(0)):
-        audit, digest, glue = [], hashlib.sha256(), b""
-        for _, edit, role, text, copies in edits:
-            audit.append(edit * copies)
-            if edit != "D":
-                digest.update(glue + f"{role}:{text}".encode())
-                glue = b"\n"
-        columns = [pa.array([conv_id], pa.int64()), pa.array(["".join(audit)]), pa.array([digest.hexdigest()])]
-        yield pa.RecordBatch.from_arrays(columns, ["conv_id", "audit", "repaired_sha256"])
+    def spell() -> Iterator[tuple[int, str, str]]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for conv_id, edits in groupby(rows, key=itemgetter(0)):
+            audit, digest, glue = [], hashlib.sha256(), b""
+            for _, edit, role, text, copies in edits:
+                audit.append(edit * copies)
+                if edit != "D":
+                    digest.update(glue + f"{role}:{text}".encode())
+                    glue = b"\n"
+            yield conv_id, "".join(audit), digest.hexdigest()
+
+    return _batched(spell(), pa.schema([("conv_id", pa.int64()), ("audit", pa.string()), ("repaired_sha256", pa.string())]))
 
 
 def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
