@@ -9,6 +9,7 @@ from gaugeflow.llm.digests import compare_with_next
 from gaugeflow.llm.language import identify, learn
 from gaugeflow.llm.lines import drop_shared_lines
 from gaugeflow.llm.mixing import mix
+from gaugeflow.llm.neighbours import most_similar, whole_vectors
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.pages import extract
 from gaugeflow.llm.personal import KINDS, find
@@ -82,3 +83,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what repeated strings of 400 bytes cover, and a digest of the rest."""
     kept = drop_repeats(table(spark, root, "documents"), length=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the greatest inner product for every fiftieth one, by whole numbers."""
+    vectors = whole_vectors(table(spark, root, "embeddings"), scale=256)
+    return most_similar(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
