@@ -24,10 +24,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     * UTC session time zone, so calendar parts and day boundaries are UTC;
     * Parquet timestamps as ``TIMESTAMP_MICROS`` (row-group statistics work on
       them, unlike the legacy INT96 encoding);
+    * counts of whole Parquet files from their footers, where a reader supports it
+      (:func:`gaugeflow.sources.zones.read_footers`);
     * adaptive execution with skew-join handling and partition coalescing.
     """
     use_utc(spark)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -21,6 +21,17 @@ def lookup_key(name: Column) -> Column:
     return F.trim(F.lower(name))
 
 
+def directory_name(text: Column) -> Column:
+    """A text as a directory name: different for different texts, and at most 100 characters long.
+
+    Letters, digits and ``.-*`` stand for themselves and anything else is URL-encoded; an empty
+    text, a long one, and one with ``_`` in front get the SHA-256 of the text instead.  A null
+    text stays null.
+    """
+    encoded = F.url_encode(text)
+    return F.when(encoded.rlike("^[^_].{0,99}$"), encoded).otherwise(F.concat(F.lit("~"), F.sha2(text.cast("binary"), 256)))
+
+
 def millis_text(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` in the session time zone."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")

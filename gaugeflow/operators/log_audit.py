@@ -53,7 +53,7 @@ def unconsumed(log: DataFrame, commits: DataFrame, group: str, topic: str = MAIN
 
     A partition without a commit gives all its records under ``earliest`` and
     none under ``latest``.  The commits of one group are at most one row per
-    partition, broadcast behind a size check.
+    partition.
     """
     if reset not in ("earliest", "latest"):
         raise ValueError(f"reset must be earliest or latest, got {reset!r}")

@@ -1,17 +1,17 @@
 """Lookups against the small dimensions: sensor catalog, cities, sites, weather.
 
-Dimensions join without hints: Spark broadcasts what is below its size threshold. A
-catalog or city table is broadcast after its size is checked, and a device
-registry that outgrows the limit is joined with a shuffle instead.
+Dimensions join without hints: Spark broadcasts what is below its size threshold and
+joins a device registry that has outgrown it with a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import json as J
 from gaugeflow.functions.text import lookup_key
+from gaugeflow.operators.asof import join_as_of
 from gaugeflow.operators.reports import EXACT_SUM_TYPE
 
 DEFAULT_CITY = "port_elnar"
@@ -93,6 +93,33 @@ def latest_weather(observations: DataFrame) -> DataFrame:
                       F.col("_w.fetched_at").alias("weather_fetched_at"))
 
 
+def above_outdoor(digits: int | None) -> Column:
+    """Reading minus outdoor temperature, of the temperature sensor only."""
+    diff = F.col("value") - F.col("outdoor_temp_c")
+    if digits is not None:
+        # The difference of the values as written, so that 3.055 rounds up.
+        exact = F.col("value").cast(EXACT_SUM_TYPE) - F.col("outdoor_temp_c").cast(EXACT_SUM_TYPE)
+        diff = F.round(exact, digits).cast("double")
+    return F.when(F.col("sensor") == "temperature", diff)
+
+
+def weather_at_reading(curated: DataFrame, resolved_sites: DataFrame, observations: DataFrame,
+                       digits: int | None = 2) -> DataFrame:
+    """Every reading of a resolved site beside the weather that its city had when it was taken.
+
+    That is the last observation with a temperature fetched by then, however old; ties go to
+    the greater ``response_id``.  Readings without one keep nulls.
+    """
+    sites = resolved_sites.filter(F.col("status") == "resolved").select("source", F.col("city_key").alias("city"))
+    readings = curated.select("partition", "offset", "source", "sensor", "value", "event_time").join(sites, "source")
+    weather = observations.filter(F.col("temperature_c").isNotNull()).select(
+        "city", F.col("temperature_c").alias("outdoor_temp_c"), F.col("fetched_at").alias("weather_fetched_at"), "response_id"
+    )
+    rows = join_as_of(readings, weather, ["city"], "event_time", "weather_fetched_at", order=["response_id"])
+    return rows.select("partition", "offset", "source", "sensor", "city", "value", "event_time", "outdoor_temp_c",
+                       "weather_fetched_at", above_outdoor(digits).alias("outdoor_vs_sensor_temp"))
+
+
 def enrich(latest: DataFrame, resolved_sites: DataFrame, weather: DataFrame, digits: int | None = 2) -> DataFrame:
     """Latest readings of resolved sites beside their city's latest weather.
 
@@ -102,14 +129,9 @@ def enrich(latest: DataFrame, resolved_sites: DataFrame, weather: DataFrame, dig
     """
     sites = resolved_sites.filter(F.col("status") == "resolved").select("source", F.col("city_key").alias("city"))
     rows = latest.join(sites, "source", "inner").join(weather, "city", "left")
-    diff = F.col("value") - F.col("outdoor_temp_c")
-    if digits is not None:
-        # The difference of the values as written, so that 3.055 rounds up.
-        exact = F.col("value").cast(EXACT_SUM_TYPE) - F.col("outdoor_temp_c").cast(EXACT_SUM_TYPE)
-        diff = F.round(exact, digits).cast("double")
     return rows.select(
         "source", "sensor", "city", "value", "event_time", "outdoor_temp_c", "weather_fetched_at",
-        F.when(F.col("sensor") == "temperature", diff).alias("outdoor_vs_sensor_temp"),
+        above_outdoor(digits).alias("outdoor_vs_sensor_temp"),
         F.when(F.col("weather_fetched_at").isNull(), F.lit(WEATHER_UNAVAILABLE)).alias("warning"),
     )
 

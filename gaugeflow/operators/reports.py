@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.time import day_predicate, seconds_between
+from gaugeflow.sources.zones import in_directory, of_sensor
 
 FLAG = "is_anomaly"
 
@@ -118,7 +119,7 @@ def month_stats(zone: DataFrame, sensor: str = "temperature", year: int = 2025,
     that sensor-month's directories are read.
     """
     v = F.col("value")
-    sel = zone.filter((F.col("sensor") == sensor) & (F.col("year") == year) & (F.col("month") == month))
+    sel = of_sensor(zone, sensor).filter((F.col("year") == year) & (F.col("month") == month))
     return (
         sel.groupBy("day")
         .agg(
@@ -147,12 +148,12 @@ def anomaly_share(curated: DataFrame, digits: int | None = 2) -> DataFrame:
 def count_readings(zone: DataFrame, sensor: str = "temperature") -> DataFrame:
     """One row: all rows, and the rows of one sensor.
 
-    The second count filters the ``sensor`` directory column, so its scan
-    reads that sensor's directories only.  The two single-row aggregates are
+    The second count is of that sensor's directories.  On a zone from
+    :func:`gaugeflow.sources.zones.read_footers` neither reads any data.  The two single-row aggregates are
     combined by a union and a sum (no join).
     """
     total = zone.agg(F.count(F.lit(1)).alias("total_count")).withColumn("sensor_count", F.lit(0).cast("bigint"))
-    one = zone.filter(F.col("sensor") == sensor).agg(F.count(F.lit(1)).alias("sensor_count"))
+    one = in_directory(zone, sensor).agg(F.count(F.lit(1)).alias("sensor_count"))
     one = one.select(F.lit(0).cast("bigint").alias("total_count"), "sensor_count")
     both = total.unionByName(one).agg(F.sum("total_count").alias("total_count"),
                                       F.sum("sensor_count").alias("sensor_count"))
@@ -208,11 +209,11 @@ def recent_daily_stats(curated: DataFrame, sensor: str = "temperature", days: in
     end = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     first = end - dt.timedelta(days=days - 1)
     d = event_date()
-    cond = (F.col("sensor") == sensor) & d.between(F.lit(first), F.lit(end))
+    cond = d.between(F.lit(first), F.lit(end))
     if prune:
         cond = cond & F.make_date("year", "month", "day").between(F.lit(first), F.lit(end))
     return (
-        curated.filter(cond)
+        of_sensor(curated, sensor).filter(cond)
         .groupBy(d.alias("dt"))
         .agg(F.count(F.lit(1)).alias("record_count"), *value_summary(), anomalies().alias("anomaly_count"))
         .orderBy("dt")
@@ -304,3 +305,22 @@ def peer_bias(curated: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("days"), F.avg(difference).alias("bias"))
         .select("source", "sensor", "city", "days", "bias")
     )
+
+
+def reconcile_zones(parsed: DataFrame, curated: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per sensor text and UTC date: rows of two zones and the readings that ``windows`` count.
+
+    The counts of each zone are laid over each other and summed, so null sensors and dates
+    are groups like any other.
+    """
+    names = ["parsed_rows", "curated_rows", "windowed_rows"]
+    parts = [
+        rows.groupBy("sensor", F.to_date(time).alias("dt")).agg(count.alias(name))
+        for name, rows, time, count in zip(
+            names, (parsed, curated, windows), ("event_time", "event_time", "window_start"),
+            (F.count(F.lit(1)), F.count(F.lit(1)), F.sum("obs_count")),
+        )
+    ]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    return both.groupBy("sensor", "dt").agg(*sums).withColumn("not_windowed", F.col("curated_rows") - F.col("windowed_rows"))

@@ -55,18 +55,18 @@ def _typed_readings(rows: DataFrame, text: str, fields: dict[str, str], carry: l
 
 
 def log_readings(envelopes: DataFrame, topic: str | None = MAIN_TOPIC, fields: dict[str, str] | None = None,
-                 keep_payload: bool = False, with_key: bool = False) -> DataFrame:
+                 keep_payload: bool = False, with_key: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Row-level parse of one topic: log position, record time, typed fields, event time.
 
     Archive copies are *not* removed here, so callers can filter and project
     first and remove copies on the smallest rows.  With ``keep_payload`` the
-    decoded ``payload`` text and an ``is_object`` flag are kept too, and with
-    ``with_key`` the text of the message ``key``.
+    decoded ``payload`` text and an ``is_object`` flag are kept too, with
+    ``with_key`` the text of the message ``key``, and any columns named by ``carry``.
     """
     fields = fields or READING_FIELDS
     key = [utf8_text(F.col("key")).alias("key")] if with_key else []
     rows = of_topic(envelopes, topic).select(
-        "partition", "offset", F.col("timestamp").alias("record_time"), *key, utf8_text(F.col("value")).alias("payload")
+        "partition", "offset", F.col("timestamp").alias("record_time"), *carry, *key, utf8_text(F.col("value")).alias("payload")
     )
     return _typed_readings(rows, "payload", fields, rows.columns[:-1], keep_payload)
 

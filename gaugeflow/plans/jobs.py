@@ -9,13 +9,10 @@ arguments with the platform's defaults.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.config import fresh_dir, prepare
-from gaugeflow.functions.text import shortest_double_text
 from gaugeflow.operators import corrections, latest, lookups, reports, runs, windows
 from gaugeflow.operators import log_audit
 from gaugeflow.operators.flags import flag_band_limits, flag_upper_limits
@@ -24,12 +21,12 @@ from gaugeflow.operators.quality import SENSOR_AND_VALUE, VALUE_ONLY, apply_gate
 from gaugeflow.operators.records import to_records
 from gaugeflow.operators.submissions import rejections_daily, validate_submissions
 from gaugeflow.plans import curate as C
+from gaugeflow.plans.alerting import consume
 from gaugeflow.sinks import zones as Z
 from gaugeflow.sinks.records import publish
 from gaugeflow.sources import keyed_lines as KL
-from gaugeflow.sources.log import LEGACY_TOPIC, MAIN_TOPIC, decode
-from gaugeflow.sources.zones import RAW_SCHEMA, read_curated, read_zone
-from gaugeflow.streaming.stream import has_entries
+from gaugeflow.sources.log import LEGACY_TOPIC, MAIN_TOPIC, decode, read_published
+from gaugeflow.sources.zones import RAW_SCHEMA, read_curated, read_footers, read_zone
 from gaugeflow.tables import load, table_path
 
 CURATED = C.CURATED_COLUMNS
@@ -129,7 +126,7 @@ def reports_calendar(raw: DataFrame) -> DataFrame:
 def compact_curated_zone(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated zone as many small files, compact it into a new zone, read that back."""
     small = fresh_dir(spark, "curated-small")
-    rows = curated_rows(spark, root)
+    rows = Z.with_directories(curated_rows(spark, root), Z.CURATED_PARTITIONS)
     rows.write.mode("overwrite").partitionBy(*Z.CURATED_PARTITIONS).parquet(small)
     out = fresh_dir(spark, "curated-compact")
     Z.write_curated(read_curated(spark, small), out, mode="overwrite")
@@ -233,6 +230,13 @@ def enriched_latest_readings(spark: SparkSession, root: str) -> DataFrame:
     return lookups.enrich(last, lookups.resolve_cities(sites, cities), weather)
 
 
+def weather_at_reading_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading of a registered site beside the weather its city had at that time."""
+    sites, cities, wr = _tables(spark, root, "sites", "cities", "weather_responses")
+    return lookups.weather_at_reading(curated_rows(spark, root), lookups.resolve_cities(sites, cities),
+                                      lookups.parse_weather(wr))
+
+
 def city_indoor_outdoor_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per city and day: indoor temperature of its sites against outdoor weather."""
     sites, cities, wr = _tables(spark, root, "sites", "cities", "weather_responses")
@@ -302,9 +306,8 @@ def anomaly_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_readings_for_sensor(spark: SparkSession, root: str, sensor: str = "temperature", zone_path: str | None = None) -> DataFrame:
-    """All curated rows and one sensor's rows, the latter from its directories only; ``zone_path`` names an existing zone."""
-    zone = read_curated(spark, zone_path or _curated_zone(spark, root))
-    return reports.count_readings(zone, sensor)
+    """All curated rows and one sensor's rows, both from file footers; ``zone_path`` names an existing zone."""
+    return reports.count_readings(read_footers(spark, zone_path or _curated_zone(spark, root)), sensor)
 
 
 def count_readings_in_time_range(spark: SparkSession, root: str, start: str = "2025-03-10T00:00:00Z",
@@ -403,7 +406,7 @@ def window_stats_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Batch five-minute window statistics with no watermark, written to a new path."""
     out = windows.window_stats(_platform_input(spark, root)).select(*WINDOW_COLUMNS)
     path = fresh_dir(spark, "windows-backfill")
-    Z.write_parquet(out, path, ("sensor",), mode="overwrite")
+    Z.write_parquet(out, path, (Z.SENSOR_DIR,), mode="overwrite")
     return spark.read.parquet(path).select(*WINDOW_COLUMNS)
 
 
@@ -485,31 +488,12 @@ def alerting_consumer(spark: SparkSession, root: str, group: str = "alerting-svc
                       threshold: float = 35.0, state_dir: str | None = None) -> DataFrame:
     """Alerts for unconsumed temperature readings above the threshold, then the group's new commits.
 
-    Alerts are written first; only then is the next offset per partition
-    appended to the group's commit log, so a failure before the commit
-    replays the alerts rather than losing them.  A run with the ``state_dir`` of an
-    earlier one goes on from the commits that it left there.
+    A run with the ``state_dir`` of an earlier one goes on from the commits that it left there;
+    after a crash before the commit it replaces the alerts of the run that crashed.
     """
     env, commits = _tables(spark, root, "envelopes", "offset_commits")
-    out = state_dir or fresh_dir(spark, "alerts")
-    if has_entries(spark, f"{out}/commits"):
-        commits = commits.unionByName(spark.read.parquet(f"{out}/commits").select(*commits.columns))
-    ends = f"{fresh_dir(spark, 'log-ends')}/ends"
-    new = log_audit.unconsumed(env, commits, group, topic)
-    new.groupBy("partition").agg((F.max("offset") + 1).alias("committed")).write.parquet(ends)
-    consumed = spark.read.parquet(ends)
-    # Records that arrive from here on are left to the next run.
-    new = new.join(consumed, "partition").filter(F.col("offset") < F.col("committed")).drop("committed")
-    rows = C.log_readings(new, topic)
-    hot = rows.filter((F.col("sensor") == "temperature") & (F.col("value") > threshold))
-    alerts = C.drop_copies(hot.select("partition", "offset", "source", "value", "event_time")).withColumn(
-        "message", F.concat(F.lit("ALERT: high temperature "), shortest_double_text(F.col("value")), F.lit(" C!"))
-    )
-    run = f"{out}/alerts/run={uuid.uuid4().hex}"
-    Z.write_parquet(alerts, run)
-    consumed.select(F.lit(group).alias("group"), F.lit(topic).alias("topic"), "partition", "committed",
-                    F.current_timestamp().alias("commit_ts")).write.mode("append").parquet(f"{out}/commits")
-    return spark.read.parquet(run).select("partition", "offset", "source", "value", "event_time", "message")
+    alerts = consume(env, state_dir or fresh_dir(spark, "alerts"), group, topic, threshold, commits)
+    return alerts.select("partition", "offset", "source", "value", "event_time", "message")
 
 
 def partition_key_spread(spark: SparkSession, root: str) -> DataFrame:
@@ -532,22 +516,43 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- API and records
 
+def _published_submissions(spark: SparkSession, root: str, target: str | None) -> tuple[DataFrame, str]:
+    """The checked submissions, and where the accepted ones were published."""
+    subs, rules = _tables(spark, root, "submissions", "sensor_rules")
+    path = fresh_dir(spark, "submissions")
+    Z.write_parquet(validate_submissions(subs, rules), f"{path}/validated", mode="overwrite")
+    done = spark.read.parquet(f"{path}/validated")
+    publish(to_records(done.filter(F.col("status") == 201), carry=()), target or f"{path}/log", MAIN_TOPIC)
+    return done, target or f"{path}/log"
+
+
 def submit_readings_api(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate posted bodies, publish the accepted readings, report each status.
 
     ``target`` names the brokers or folder to publish to; by default a new folder.
     """
-    subs, rules = _tables(spark, root, "submissions", "sensor_rules")
-    path = fresh_dir(spark, "submissions")
-    validated = validate_submissions(subs, rules)
-    Z.write_parquet(validated, f"{path}/validated", mode="overwrite")
-    done = spark.read.parquet(f"{path}/validated")
-    accepted = done.filter(F.col("status") == 201)
-    publish(to_records(accepted, carry=()), target or f"{path}/log", MAIN_TOPIC)
+    done, _ = _published_submissions(spark, root, target)
     return done.select("submission_id", "status", "reason", "sensor", "value", "unit", "timestamp", "source",
                        "anomaly")
 
 
+def api_submissions_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Publish accepted submissions, read them back from the log and curate them into a zone.
+
+    The API sends no anomaly flag of its own; the alert limits flag the readings here.
+    """
+    (rules,) = _tables(spark, root, "sensor_rules")
+    _, log = _published_submissions(spark, root, None)
+    readings = C.log_readings(read_published(spark, log, MAIN_TOPIC), with_key=True, carry=("file",))
+    # Each published record is one row of one file, so there are no copies to remove.
+    rows = C.curate_rows(readings, rules, dedupe=False, keep=("key", "file"))
+    zone = fresh_dir(spark, "curated-api")
+    Z.write_curated(rows, zone)
+    return read_curated(spark, zone, extra="key string, file string").select(
+        F.col("key").alias("key_text"), "sensor", "value", "unit", "timestamp", "source", "anomaly", "event_time", "is_anomaly"
+    )
+
+
 def submission_rejections_daily(spark: SparkSession, root: str) -> DataFrame:
     """Submissions per day, route, status and reason."""
     subs, rules = _tables(spark, root, "submissions", "sensor_rules")

@@ -6,6 +6,10 @@ then splits a hot directory (one busy sensor-day) across several tasks and
 merges small ones, so file sizes stay near the advisory partition size
 whatever the skew, instead of one task per directory or one file per task
 per directory.
+
+Sensor texts come from payloads, so they can be empty, very long or differ only in
+white space.  The files keep them as they are, and zones are cut by ``sensor_dir``, a
+directory name made from the text (:func:`gaugeflow.functions.text.directory_name`).
 """
 
 from __future__ import annotations
@@ -13,12 +17,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeflow.functions.text import directory_name
 
 # Spark's JSON writer keeps milliseconds unless told otherwise; record times have microseconds.
 JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-CURATED_PARTITIONS = ("sensor", "year", "month", "day")
+SENSOR_DIR = "sensor_dir"
+CURATED_PARTITIONS = (SENSOR_DIR, "year", "month", "day")
 HOURLY_PARTITIONS = ("year", "month", "day", "hour")
-DAILY_ROLLUP_PARTITIONS = ("sensor", "year", "month")
+DAILY_ROLLUP_PARTITIONS = (SENSOR_DIR, "year", "month")
+
+
+def with_directories(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the ``sensor_dir`` column if it is to be partitioned by it."""
+    if SENSOR_DIR not in partition_by or SENSOR_DIR in df.columns:
+        return df
+    return df.withColumn(SENSOR_DIR, directory_name(F.col("sensor")))
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -34,7 +49,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     ``dynamic_overwrite`` only the directories present in ``df`` are
     replaced and all others are left untouched.
     """
-    w = rebalanced(df, partition_by).write.mode(mode).option("compression", "snappy")
+    rows = with_directories(df, partition_by)
+    w = rebalanced(rows, partition_by).write.mode(mode).option("compression", "snappy")
     if dynamic_overwrite:
         w = w.option("partitionOverwriteMode", "dynamic")
     if partition_by:

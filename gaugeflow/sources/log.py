@@ -48,6 +48,20 @@ def read_envelopes(spark: SparkSession, path: str, partitions: int | None = None
     return df.repartition(partitions) if partitions else df
 
 
+def read_published(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Records of ``topic`` that :func:`gaugeflow.sinks.records.publish` wrote to a folder.
+
+    They have no log partition.  A record is known by its ``file`` and its ``offset``, the row
+    in that file, and its time is that of the file.
+    """
+    rows = spark.read.schema("key binary, value binary").parquet(f"{folder.rstrip('/')}/topic={topic}")
+    return rows.select(
+        "key", "value", F.lit(topic).alias("topic"), F.lit(None).cast("int").alias("partition"),
+        F.col("_metadata.row_index").alias("offset"), F.col("_metadata.file_modification_time").alias("timestamp"),
+        F.lit(0).alias("timestampType"), F.col("_metadata.file_path").alias("file"),
+    )
+
+
 def kafka_options(
     bootstrap_servers: str,
     topics: str | list[str],

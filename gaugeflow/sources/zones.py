@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeflow.sinks.zones import JSON_TIMES
+from gaugeflow.functions.text import directory_name
+from gaugeflow.sinks.zones import JSON_TIMES, SENSOR_DIR
 
 CURATED_SCHEMA = T.StructType(
     [
@@ -21,6 +22,7 @@ CURATED_SCHEMA = T.StructType(
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
         T.StructField("sensor", T.StringType()),
+        T.StructField(SENSOR_DIR, T.StringType()),
         T.StructField("year", T.IntegerType()),
         T.StructField("month", T.IntegerType()),
         T.StructField("day", T.IntegerType()),
@@ -41,14 +43,19 @@ RAW_SCHEMA = T.StructType(
 )
 
 
+def of_sensor(df: DataFrame, sensor: str) -> DataFrame:
+    """Rows of one sensor; of a zone cut by sensor, only that sensor's directory is listed and read."""
+    rows = df.filter(F.col("sensor") == sensor)
+    return in_directory(rows, sensor) if SENSOR_DIR in df.columns else rows
+
+
 def read_zone(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet",
               sensor: str | None = None, merge_schema: bool = False) -> DataFrame:
     """A zone with its directory columns restored.
 
     With a ``schema`` the directory values are typed by it rather than
-    inferred, so a sensor named ``123`` stays text.  ``sensor`` keeps one
-    sensor's directory only (a partition filter, so nothing else is listed
-    or read).
+    inferred, so a directory named ``123`` stays text.  ``sensor`` keeps one
+    sensor's rows (:func:`of_sensor`).
     """
     reader = spark.read.format(fmt)
     if fmt == "json":
@@ -58,14 +65,32 @@ def read_zone(spark: SparkSession, path: str, schema: T.StructType | None = None
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     df = reader.load(path)
-    if sensor is not None:
-        df = df.filter(F.col("sensor") == sensor)
-    return df
+    return df if sensor is None else of_sensor(df, sensor)
+
+
+def read_curated(spark: SparkSession, path: str, sensor: str | None = None, extra: str = "") -> DataFrame:
+    """The curated zone as written by :func:`gaugeflow.sinks.zones.write_curated`, with ``extra`` columns of its files."""
+    more = T.StructType.fromDDL(extra).fields if extra else []
+    return read_zone(spark, path, T.StructType(more + CURATED_SCHEMA.fields), sensor=sensor)
+
+
+def read_footers(spark: SparkSession, path: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
+    """A zone for counting rows: a count, filtered by directory columns at most, reads file footers only.
+
+    Spark can do that with its newer Parquet reader, which this chooses for the returned table alone.
+    """
+    setting = "spark.sql.sources.useV1SourceList"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ",".join(s for s in before.split(",") if s != "parquet"))
+    try:
+        return spark.read.schema(schema).parquet(path)
+    finally:
+        spark.conf.set(setting, before)
 
 
-def read_curated(spark: SparkSession, path: str, sensor: str | None = None) -> DataFrame:
-    """The curated zone as written by :func:`gaugeflow.sinks.zones.write_curated`."""
-    return read_zone(spark, path, CURATED_SCHEMA, sensor=sensor)
+def in_directory(df: DataFrame, sensor: str) -> DataFrame:
+    """Rows in the directory of one sensor, which holds no other sensor's rows."""
+    return df.filter(F.col(SENSOR_DIR) == directory_name(F.lit(sensor)))
 
 
 def register_zone(df: DataFrame, name: str) -> str:

@@ -13,11 +13,12 @@ from conftest import canon_rows
 
 from gaugeflow.operators.windows import closed_windows
 from gaugeflow.plans import jobs, stream_jobs
-from gaugeflow.plans.pipelines import Layout, run_etl, run_lake
+from gaugeflow.plans.pipelines import Layout, run_etl, run_lake, run_platform
 from gaugeflow.sinks.zones import write_report
 from gaugeflow.sources.log import ENVELOPE_SCHEMA
 from gaugeflow.sources.zones import RAW_SCHEMA, read_zone
 from gaugeflow.streaming.stream import CheckpointMismatch, Run, Sink, envelope_stream, start_sinks
+from gaugeflow.tables import load
 
 START = dt.datetime(2025, 3, 1, 12, 0)
 
@@ -57,6 +58,22 @@ def test_late_rows_count_while_their_window_is_open(spark, folder):
     assert sorted((r["offset"], r["key"]) for r in flagged.collect()) == [(i, "temperature") for i in range(6)]
 
 
+def test_progress_tells_the_watermark_and_the_rows_behind_it(spark, folder, data_dir):
+    layout = Layout(f"{folder}/out")
+    for rows in ([record(0, 1, 10.0), record(1, 40, 20.0)], [record(2, 2, 30.0), record(3, 39, 5.0)]):
+        land(spark, f"{folder}/in", rows)
+        run = run_etl(envelope_stream(spark, f"{folder}/in"), layout)
+        run.wait()
+    (flat, none), (mark, dropped) = run.watermarks()
+    assert (flat, none) == (None, 0) and dropped == 1
+    assert mark == dt.datetime(2025, 3, 1, 12, 38, tzinfo=dt.timezone.utc)
+    root = os.path.join(data_dir, "sf0.001")
+    run = run_platform(envelope_stream(spark, f"{root}/envelopes.parquet"), load(spark, root, "sensor_rules"), Layout(f"{folder}/platform"))
+    run.wait()
+    final = jobs.final_watermark(spark, root).first()["watermark"].replace(tzinfo=dt.timezone.utc)
+    assert run.watermarks()[2] == (final.replace(microsecond=final.microsecond // 1000 * 1000), 0)
+
+
 def test_raw_zone_keeps_microseconds(spark, folder):
     land(spark, f"{folder}/in", [record(0, 1, 10.0, micros=123_456), record(1, 1, 10.0, micros=1)])
     layout = Layout(f"{folder}/out")
