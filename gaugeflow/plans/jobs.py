@@ -9,11 +9,14 @@ arguments with the platform's defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.config import fresh_dir, prepare
-from gaugeflow.operators import corrections, latest, lookups, reports, runs, windows
+from gaugeflow.operators import corrections, forecast, latest, lookups, reports, runs, windows
 from gaugeflow.operators import log_audit
 from gaugeflow.operators.flags import flag_band_limits, flag_upper_limits
 from gaugeflow.operators.parse import READING_FIELDS
@@ -395,6 +398,18 @@ def converted_unit_averages(spark: SparkSession, root: str) -> DataFrame:
     return windows.converted_averages(curated_rows(spark, root), rules)
 
 
+def watermark_delay_tradeoff(spark: SparkSession, root: str, delays: Sequence[int] = (2, 4, 10, 60, 360, 1440, 2880)) -> DataFrame:
+    """How many readings the five-minute windows would lose at each watermark delay, in minutes."""
+    return windows.watermark_delays(curated_rows(spark, root, with_record_time=True), delays)
+
+
+def forecast_hourly_averages(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Hourly averages of the week after ``cutoff``, forecast from the readings before it."""
+    (rules,) = _tables(spark, root, "sensor_rules")
+    normal = lookups.known(curated_rows(spark, root).filter(~F.col("is_anomaly")), rules)
+    return forecast.forecast_hours(normal, cutoff)
+
+
 def _platform_input(spark: SparkSession, root: str) -> DataFrame:
     from gaugeflow.plans.pipelines import platform_rows
 
@@ -447,6 +462,21 @@ def apply_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table).select(*cols, "versions")
 
 
+def correct_window_history(spark: SparkSession, root: str) -> DataFrame:
+    """Carry corrected readings into written window statistics; each touched window before and after.
+
+    The table of five-minute windows is written for all readings first.  Only the days with a
+    touched window are then rewritten, and windows without corrections keep their statistics.
+    """
+    cols = ["sensor", "source", "timestamp", "value", "event_time", "is_anomaly", "partition", "offset"]
+    table, path = fresh_dir(spark, "windows-corrected"), fresh_dir(spark, "readings")
+    curated_rows(spark, root, with_record_time=True).select(*cols, "record_time").write.parquet(path)
+    readings = spark.read.parquet(path)
+    history = windows.window_stats(readings, null_when_unflagged=False).withColumn("dt", F.to_date("window_start"))
+    Z.write_parquet(history, table, ["dt"])
+    return corrections.correct_windows(spark, table, corrections.latest_versions(readings, cols), fresh_dir(spark, "window-changes"))
+
+
 def sustained_fault_runs(spark: SparkSession, root: str) -> DataFrame:
     """Flagged stretches of at least 30 minutes per device and sensor."""
     return runs.sustained_faults(curated_rows(spark, root))
