@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 from conftest import assert_same_rows
+from helpers import envelopes
 
-from gaugeflow.plans import curate as C
 from gaugeflow.plans import deliveries, jobs
 from gaugeflow.plans.pipelines import platform_rows
 from gaugeflow.streaming.state import current_state, upsert_latest
+from gaugeflow.streaming.stream import envelope_stream
+from gaugeflow.streaming.unique import keep_unique, write_new_records
 from gaugeflow.tables import load
 
 FIVE, TWO = dt.timedelta(minutes=5), dt.timedelta(minutes=2)
@@ -81,3 +84,20 @@ def test_repeated_batches_change_nothing(spark):
             upsert_latest(rows, i, folder, ["device"], ["at"])
     got = sorted(map(tuple, current_state(spark, folder).select("device", "at", "text", "updates").collect()), key=str)
     assert got == [("x", 5, "b", 1), ("y", 1, "d", 1), (None, 2, "c", 2)]
+
+
+def test_copies_are_removed_with_a_few_ranges(spark, tmp_path):
+    rng = random.Random(6)
+    offsets = [o for o in range(600) if o % 100 != 99]  # a gap in each hundred
+    late = rng.sample(offsets, 5)
+    arrivals = [[o for o in offsets if o // 100 == i and o not in late] + rng.sample(offsets[: 1 + 99 * i], min(20, 1 + 99 * i)) for i in range(6)]
+    for i, batch in enumerate([*arrivals, late, offsets]):
+        envelopes(spark, [(o, "x") for o in batch]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        keep_unique(envelope_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+        assert spark.read.parquet(f"{tmp_path}/out/seen/{i}").count() <= i + 1 + 6
+    kept = [r["offset"] for r in spark.read.parquet(f"{tmp_path}/out/records/*").collect()]
+    assert sorted(kept) == offsets
+    assert spark.read.parquet(f"{tmp_path}/out/seen/7").count() == 6
+    again = spark.read.parquet(f"{tmp_path}/in")
+    write_new_records(again, 7, f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/records/7").count() == 0
