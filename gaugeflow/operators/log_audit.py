@@ -69,34 +69,24 @@ def lag_history(log: DataFrame, commits: DataFrame, grain: str = "hour") -> Data
     """Lag of every distinct commit row at the moment it was written.
 
     ``log_end_at`` is 1 + the greatest offset appended at or before the
-    commit time.  The log is first reduced to the greatest offset per
-    (partition, record time) and per ``grain`` bucket.  Whole buckets before
-    a commit's bucket contribute through a running max over buckets (a
-    window bounded by the time span, not the log size); only the records of
-    the commit's own bucket are compared with the commit time.
+    commit time.  Records, reduced to the greatest offset per time, and
+    commits are put in one order of time within each ``grain`` bucket of a
+    log partition, so that one running maximum serves all commits.  What
+    earlier buckets reached comes from a table with one row per bucket.
     """
-    per_time = log.groupBy(*PARTITION, "timestamp").agg(F.max("offset").alias("_max_off"))
-    per_time = per_time.withColumn("_b", F.date_trunc(grain, "timestamp"))
-    per_bucket = per_time.groupBy(*PARTITION, "_b").agg(F.max("_max_off").alias("_m"))
-    c = commits.distinct().withColumn("_b", F.date_trunc(grain, "commit_ts"))
-    marks = per_bucket.withColumn("_rec", F.lit(1)).unionByName(
-        c.select(*PARTITION, "_b").distinct().select(
-            *PARTITION, "_b", F.lit(None).cast("bigint").alias("_m"), F.lit(0).alias("_rec")
-        )
-    )
-    w = Window.partitionBy(*PARTITION).orderBy("_b", "_rec").rowsBetween(Window.unboundedPreceding, -1)
-    prior = marks.withColumn("_prior", F.max("_m").over(w)).filter(F.col("_rec") == 0).select(
-        *PARTITION, "_b", "_prior"
-    )
-    keys = ["group", *PARTITION, "commit_ts", "committed", "_b"]
-    same = c.join(per_time, [*PARTITION, "_b"], "left")
-    in_bucket = same.groupBy(*keys).agg(
-        F.max(F.when(F.col("timestamp") <= F.col("commit_ts"), F.col("_max_off"))).alias("_in_bucket")
-    )
-    out = in_bucket.join(prior, [*PARTITION, "_b"], "left")
-    end_at = F.coalesce(F.greatest(F.col("_in_bucket"), F.col("_prior")) + 1, F.lit(0).cast("bigint"))
-    return out.select("group", *PARTITION, "commit_ts", "committed", end_at.alias("log_end_at"),
-                      (end_at - F.col("committed")).alias("lag"))
+    bucket = [*PARTITION, "_b"]
+    appended = log.groupBy(*PARTITION, "timestamp").agg(F.max("offset").alias("_offset"))
+    written = commits.distinct().select(*PARTITION, F.col("commit_ts").alias("timestamp"), F.struct("group", "committed").alias("_commit"))
+    events = appended.unionByName(written, allowMissingColumns=True).withColumn("_b", F.date_trunc(grain, "timestamp"))
+    # Records of the same instant come first: their commit is null.
+    so_far = Window.partitionBy(*bucket).orderBy("timestamp", F.col("_commit").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*PARTITION).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    reached = events.groupBy(*bucket).agg(F.max("_offset").alias("_end")).select(*bucket, F.max("_end").over(earlier).alias("_before"))
+    marked = events.withColumn("_within", F.max("_offset").over(so_far)).filter(F.col("_commit").isNotNull()).join(reached, bucket)
+    end_at = F.coalesce(F.greatest("_within", "_before") + 1, F.lit(0).cast("bigint"))
+    return marked.select("_commit.group", *PARTITION, F.col("timestamp").alias("commit_ts"), "_commit.committed", end_at.alias("log_end_at"),
+                         (end_at - F.col("_commit.committed")).alias("lag"))
 
 
 def key_spread(log: DataFrame) -> DataFrame:
@@ -124,15 +114,16 @@ def copies_and_repeats(log: DataFrame) -> DataFrame:
 
     A record repeats a payload when its non-null value bytes equal those of
     a record at a smaller offset in the same partition, so every group of
-    equal payloads contributes its size less one.  Grouping on the bytes
-    themselves keeps the comparison exact; partial aggregation absorbs a
-    payload repeated many times.
+    equal payloads contributes its size less one.  Payloads are told apart
+    by their SHA-256, so the payloads themselves are not shuffled; partial
+    aggregation absorbs one that is repeated many times.
     """
-    per_record = log.groupBy(*PARTITION, "offset", "value").agg(F.count(F.lit(1)).alias("_rows"))
-    per_payload = per_record.groupBy(*PARTITION, "value").agg(
+    digest = F.unhex(F.sha2("value", 256)).alias("_digest")
+    per_record = log.groupBy(*PARTITION, "offset", digest).agg(F.count(F.lit(1)).alias("_rows"))
+    per_payload = per_record.groupBy(*PARTITION, "_digest").agg(
         F.count(F.lit(1)).alias("_records"), F.sum("_rows").alias("_rows")
     )
-    repeats = F.when(F.col("value").isNotNull(), F.col("_records") - 1).otherwise(0)
+    repeats = F.when(F.col("_digest").isNotNull(), F.col("_records") - 1).otherwise(0)
     return per_payload.groupBy(*PARTITION).agg(
         F.sum("_records").alias("records"),
         (F.sum("_rows") - F.sum("_records")).alias("copy_rows"),
