@@ -1,8 +1,8 @@
 """Main text of web pages: flat text blocks classified by a small decision tree.
 
 A page becomes a flat list of text blocks.  Each is described by its number of words
-and its link density, by those of its neighbours, and by the landmark it lies in.  The
-tree is trained on the blocks of ``labelled_pages.html`` beside this module.
+and its link density, by those of its neighbours, by how it ends and by the landmark it lies
+in.  The tree is trained on the labelled pages of :mod:`gaugeflow.llm.page_examples`.
 """
 
 from __future__ import annotations
@@ -10,14 +10,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-LABELLED = Path(__file__).with_name("labelled_pages.html")
+from gaugeflow.llm.page_examples import labelled_pages
 
 #: A comment, the start of an element without readable text, a tag, or text; in this order.
 TOKEN = re.compile(
@@ -63,7 +62,12 @@ def _names_aside(name: str) -> bool:
 
 
 def _region(tag: str, attributes: str, around: int) -> int:
-    """What a container says of its blocks; a header within the main text belongs to it."""
+    """What a container says of its blocks; a header within the main text belongs to it.
+
+    An article among comments or in a sidebar is no main text.
+    """
+    if around == -1:
+        return -1
     if tag in MAIN:
         return 1
     if tag in ASIDE:
@@ -129,14 +133,23 @@ def blocks(html: str) -> list[Block]:
 
 
 def features(page: list[Block]) -> np.ndarray:
-    """A row for each block: region, then words and link density of it, the one before and the one after."""
+    """A row for each block: words and link density of it and of the two on either side, and what it is like.
+
+    The latter is its landmark, whether it ends as a sentence does, and whether it speaks of
+    cookies.  Neighbours in another landmark count as none.
+    """
     own = np.array([(b.words, b.linked) for b in page], float).reshape(-1, 2)
-    edge = np.zeros((1, 2))
-    before, after = np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:]
-    return np.hstack([np.array([[b.region] for b in page], float).reshape(-1, 1), own, before, after])
+    region = np.array([b.region for b in page], float)
+    around = []
+    for step in (1, 2):
+        same = (region[step:] == region[:-step])[:, None]
+        edge = np.zeros((min(len(page), step), 2))
+        around += [np.vstack([edge, own[:-step] * same]), np.vstack([own[step:] * same, edge])]
+    like = np.array([(b.text[-1] in ".!?:;…。！？\"”»)", "cookie" in b.text.lower()) for b in page], float).reshape(-1, 2)
+    return np.hstack([own, *around, region[:, None], like])
 
 
-def grow(x: np.ndarray, y: np.ndarray, depth: int = 5, least: int = 2):
+def grow(x: np.ndarray, y: np.ndarray, depth: int = 9, least: int = 6):
     """A decision tree by Gini impurity: a boolean, or (feature, border, tree up to it, tree above)."""
     if depth == 0 or len(y) < 2 * least or y.all() or not y.any():
         return bool(2 * y.sum() > len(y))
@@ -156,9 +169,9 @@ def grow(x: np.ndarray, y: np.ndarray, depth: int = 5, least: int = 2):
     return f, border, grow(x[low], y[low], depth - 1, least), grow(x[~low], y[~low], depth - 1, least)
 
 
-def train(path: Path = LABELLED):
-    """The tree fitted on the labelled blocks of the pages in ``path``."""
-    pages = [blocks(page) for page in re.findall(r"<page>(.*?)</page>", path.read_text(), re.S)]
+def train(count: int = 600):
+    """The tree fitted on the blocks of ``count`` labelled pages."""
+    pages = [blocks(page) for page in labelled_pages(count)]
     x = np.vstack([features(page) for page in pages])
     return grow(x, np.array([b.keep == "1" for page in pages for b in page]))
 
