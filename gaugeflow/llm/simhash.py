@@ -1,15 +1,18 @@
-"""Near-duplicate documents by SimHash fingerprints in a vantage-point tree.
-
-The tree splits fingerprints by their Hamming distance to a vantage point.  By the
-triangle inequality, two fingerprints within the radius can only end up on different
-sides if the nearer one lies within the radius of the border, so only those
-fingerprints are also sent to the far side.  Every close pair then meets in some leaf.
+"""Near-duplicate documents by SimHash fingerprints in vantage-point trees.
+
+Fingerprints that differ in few bits agree in most of the others, so the table is first cut
+into shards by some of its bits, several times over, and every close pair meets in a shard.
+In a shard, a vantage-point tree splits fingerprints by their Hamming distance to a vantage
+point.  By the triangle inequality, two fingerprints within the radius can only end up on
+different sides if the nearer one lies within the radius of the border, so only those
+fingerprints are also sent to the far side.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -69,40 +72,17 @@ def _sides(prints: np.ndarray, vantage: int, border: int, radius: int) -> tuple[
     return distance <= border, distance > border - radius
 
 
-def build_tree(sample: np.ndarray, leaves: int, radius: int) -> list[tuple[int, int, int, int]]:
-    """Nodes (vantage point, border, inner child, outer child); a child below 0 is leaf ``-child``."""
-    nodes: list[tuple[int, int, int, int]] = []
-    size = max(len(sample) / max(leaves, 1), 4)
-    n_leaves = 0
-
-    def grow(part: np.ndarray) -> int:
-        nonlocal n_leaves
-        split = _split(part, radius) if len(part) > size else None
-        if split is None:
-            n_leaves += 1
-            return -n_leaves
-        at = len(nodes)
-        nodes.append((0, 0, 0, 0))
-        distance = np.bitwise_count(part ^ np.uint64(split[0]))
-        inner, outer = grow(part[distance <= split[1]]), grow(part[distance > split[1]])
-        nodes[at] = (*split, inner, outer)
-        return at
-
-    grow(sample)
-    return nodes
-
+def equal_bits(rows: int, radius: int, shard_size: int) -> list[int]:
+    """Bit masks; fingerprints that differ in at most ``radius`` bits are equal under one of them.
 
-def leaves_of(prints: np.ndarray, nodes: list[tuple[int, int, int, int]], radius: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with the positions of the fingerprints that it must compare."""
-    stack = [(0 if nodes else -1, np.arange(len(prints)))]
-    while stack:
-        at, rows = stack.pop()
-        if at < 0:
-            yield -at, rows
-        elif len(rows):
-            vantage, border, inner, outer = nodes[at]
-            near, far = _sides(prints[rows], vantage, border, radius)
-            stack += [(inner, rows[near]), (outer, rows[far])]
+    The 64 bits are dealt into ``radius`` + k blocks, of which k stay equal, whichever bits
+    differ.  Each choice of k blocks gives a mask, cut to as many bits as make shards of about
+    ``shard_size`` of ``rows`` fingerprints.
+    """
+    bits = max(0, math.ceil(math.log2(max(rows, 1) / shard_size)))
+    k = next(k for k in range(1, 64) if k * (64 // (radius + k)) >= bits or radius + k == 64)
+    blocks = [range(i, 64, radius + k) for i in range(radius + k)]
+    return sorted({sum(1 << bit for bit in list(chain(*chosen))[:bits]) for chosen in combinations(blocks, k)})
 
 
 def link_close(prints: np.ndarray, radius: int, block: int = 1024) -> np.ndarray:
@@ -134,38 +114,34 @@ def link_close(prints: np.ndarray, radius: int, block: int = 1024) -> np.ndarray
     return find(root)
 
 
-def close_links(prints: DataFrame, radius: int, leaf_size: int = 4096, sample_limit: int = 1 << 20) -> DataFrame:
+def close_links(prints: DataFrame, radius: int, shard_size: int = 4096) -> DataFrame:
     """Links ``a``, ``b`` whose components are those of all pairs within ``radius`` bits.
 
-    ``prints`` holds distinct fingerprints ``simhash`` with an id ``node`` each.  The tree
-    is fitted on a sample of 16 fingerprints a leaf, at most ``sample_limit``; all
-    fingerprints pass through it.  A leaf yields at most one link per fingerprint.
+    ``prints`` holds distinct fingerprints ``simhash`` with an id ``node`` each.  A shard yields at
+    most one link per fingerprint.  Where many fingerprints lie close together, a shard with more
+    than twice ``shard_size`` of them is cut into parts that meet pairwise in tasks of their own.
     """
-    leaves = -(-prints.count() // leaf_size)
-    sampled = prints.select("simhash").orderBy(F.xxhash64("simhash")).limit(min(16 * leaves, sample_limit))
-    sample = np.array([r[0] for r in sampled.collect()], np.int64).view(np.uint64)
-    nodes = build_tree(sample, leaves, radius)
+    masks = np.array(equal_bits(prints.count(), radius, shard_size), np.uint64).view(np.int64).tolist()
+    shards = prints.select("simhash", "node", F.posexplode(F.array(*(F.col("simhash").bitwiseAND(F.lit(m)) for m in masks))).alias("mask", "bits"))
+    full = shards.groupBy("mask", "bits").count().filter(F.col("count") > 2 * shard_size)
+    parts = stored(full.select("mask", "bits", F.ceil(F.col("count") / shard_size).cast("int").alias("parts")), "full-shards")
+    n = F.coalesce("parts", F.lit(1))
+    dealt = shards.join(parts, ["mask", "bits"], "left").withColumn("part", F.pmod(F.xxhash64("node"), n).cast("int"))
+    others = F.when(n == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), n - 1), lambda other: other != F.col("part")))
+    met = dealt.withColumn("other", F.explode(others)).select(
+        "mask", "bits", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "simhash", "node"
+    )
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("simhash").to_numpy(zero_copy_only=False).view(np.uint64)
-            for leaf, rows in leaves_of(values, nodes, radius):
-                if len(rows):
-                    taken = batch.take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), leaf)), taken.column("simhash"), taken.column("node")],
-                        ["leaf", "simhash", "node"],
-                    )
-
-    def compare(leaf: pa.Table) -> pa.Table:
-        ids = leaf.column("node").to_numpy()
-        top = link_close(leaf.column("simhash").to_numpy().view(np.uint64), radius)
+    def compare(shard: pa.Table) -> pa.Table:
+        ids = shard.column("node").to_numpy()
+        top = link_close(shard.column("simhash").to_numpy().view(np.uint64), radius)
         linked = top != np.arange(len(top))
         return pa.table({"a": ids[linked], "b": ids[top[linked]]})
 
-    routed = prints.select("simhash", "node").mapInArrow(route, "leaf long, simhash long, node long")
-    # A leaf is little data but much work, so leaves keep partitions of their own.
-    return routed.repartition(max(leaves, 1), "leaf").groupBy("leaf").applyInArrow(compare, "a long, b long")
+    # A shard is little data but much work, so shards keep partitions of their own as far as that makes sense.
+    key = ["mask", "bits", "i", "j"]
+    spread = min(len(masks) << (masks[-1] % 2**64).bit_count(), 4096)
+    return met.repartition(spread, *key).groupBy(*key).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:

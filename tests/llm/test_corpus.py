@@ -95,17 +95,32 @@ def test_simhash_groups_equal_brute_force(docs, texts):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group)
 
 
-def test_tree_brings_every_close_pair_to_one_leaf():
+@pytest.mark.parametrize("rows", [1, 3000, 10**6, 10**9, 10**12])
+def test_every_close_pair_meets_in_one_shard(rows):
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 1 << 63, 3000, np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (4, 3000)).astype(np.uint64)
-    both = np.concatenate([prints, prints ^ flips[0] ^ flips[1] ^ flips[2] ^ flips[3]])
-    nodes = simhash.build_tree(both[::5], 16, 4)
-    homes = collections.defaultdict(set)
-    for leaf, rows in simhash.leaves_of(both, nodes, 4):
-        for row in rows.tolist():
-            homes[row].add(leaf)
-    assert len(nodes) > 8 and all(homes[i] & homes[i + 3000] for i in range(3000))
+    close = prints ^ flips[0] ^ flips[1] ^ flips[2] ^ flips[3]
+    masks = simhash.equal_bits(rows, 4, 100)
+    assert np.any([(prints & np.uint64(m)) == (close & np.uint64(m)) for m in masks], axis=0).all()
+    # The rows of a shard stay about as many, whatever the size of the table.
+    assert all(rows / 2 ** m.bit_count() <= 100 for m in masks)
+
+
+def test_full_shards_are_compared_in_parts(spark):
+    package_on_workers(spark)
+    rng = np.random.default_rng(2)
+    centre = rng.integers(0, 1 << 62, 40)
+    prints = sorted({int(c) ^ (1 << int(i)) ^ (1 << int(j)) for c in centre for i, j in rng.integers(0, 62, (12, 2))})
+    table = spark.createDataFrame(list(enumerate(prints)), "node long, simhash long")
+    found = {r["node"]: r["component"] for r in components(simhash.close_links(table, 4, shard_size=5), "a", "b").collect()}
+    group = list(range(len(prints)))
+    for i in range(len(prints)):
+        for j in range(i):
+            if (prints[i] ^ prints[j]).bit_count() <= 4:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert [found.get(i, i) for i in range(len(prints))] == group
 
 
 def test_components_of_a_long_path(spark):
