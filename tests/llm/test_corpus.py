@@ -146,10 +146,36 @@ def test_similar_vectors(spark):
 
 def test_hot_cells_are_compared_in_parts(spark):
     package_on_workers(spark)
-    rng = np.random.default_rng(4)
-    rows = rng.standard_normal(16) + 0.01 * rng.standard_normal((90, 16))
-    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "node long, embedding array<double>")
-    assert vectors.similar_pairs(table, 0.9, block=20).count() == 90 * 89 // 2
+    rng = np.random.default_rng(3)
+    rows = rng.standard_normal(32) + 0.001 * rng.standard_normal((90, 32))
+    table = spark.createDataFrame([(i, 1 + i % 2, r.tolist()) for i, r in enumerate(rows)], "node long, copies long, embedding array<double>")
+    found = vectors.similar_vectors(table, 0.9, block=20)
+    others = {r["node"]: r["n"] for r in found.groupBy("node").agg(F.sum("others").alias("n")).collect()}
+    assert others == {i: 135 - 1 - i % 2 for i in range(90)}
+    assert {r["component"] for r in components(found, "node", "low").collect()} == {0}
+
+
+def test_links_and_groups_of_vectors_equal_brute_force(spark):
+    package_on_workers(spark)
+    rng = np.random.default_rng(8)
+    chain = np.cumsum(0.3 * rng.standard_normal((200, 16)), axis=0) + 3 * rng.standard_normal(16)
+    groups = np.repeat(rng.standard_normal((20, 16)), 15, axis=0) + 0.1 * rng.standard_normal((300, 16))
+    rows = np.concatenate([chain, groups, rng.standard_normal((200, 16)), groups[:40]])
+    table = [(i, r.tolist(), "clash", 1) for i, r in enumerate(rows)]
+    got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, node string, copies int")).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    links = np.array([got[i]["n_links"] for i in range(len(rows))])
+    assert (links <= linked.sum(axis=1) - 1).all() and links.sum() >= 0.98 * (linked.sum() - len(rows))
+    group = np.arange(len(rows))
+    while ((low := np.where(linked, group, len(rows)).min(axis=1)) != group).any():
+        group = low
+    assert np.mean([got[i]["component_id"] == group[i] for i in range(len(rows))]) > 0.98
+
+
+def test_cells_narrow_as_the_table_grows():
+    plans = [vectors.plan_tables(rows, 0.9, 8) for rows in (10**4, 10**6, 10**8)]
+    assert [width for width, _ in plans] == sorted({width for width, _ in plans}, reverse=True)
 
 
 def test_personal_data():
