@@ -160,7 +160,7 @@ def similar_vectors(vectors: DataFrame, threshold: float, probes: int = 8, block
             i, j = i[new], j[new]
             np.add.at(others, i, copies[j])
             np.add.at(others, j[~own[j]], copies[i[~own[j]]])
-            joined = np.minimum(joined, _joined(np.stack([np.concatenate([i, np.arange(len(nodes))]), np.concatenate([j, joined])]), len(nodes)))
+            joined = _joined(np.stack([np.concatenate([i, np.arange(len(nodes))]), np.concatenate([j, joined])]), len(nodes))
         found = np.flatnonzero((others > 0) | (joined != np.arange(len(nodes))))
         return pa.table({"node": nodes[found], "others": others[found], "low": nodes[joined[found]]})
 
@@ -179,7 +179,8 @@ def similar_vectors(vectors: DataFrame, threshold: float, probes: int = 8, block
     left = dealt.filter("own").select("*", F.col("part").alias("i"), F.col("other").alias("j"), F.lit(True).alias("left"), (F.col("part") == F.col("other")).alias("right"))
     right = dealt.filter(~F.col("own") | (F.col("part") != F.col("other"))).select("*", F.col("other").alias("i"), F.col("part").alias("j"), F.lit(False).alias("left"), F.lit(True).alias("right"))
     groups = left.unionByName(right).select(*key, "i", "j", "own", "left", "right", "node", "copies", "embedding")
-    return groups.groupBy(*key, "i", "j").applyInArrow(compare, "node long, others long, low long")
+    # The parts of a full cell must not stay together where the join left them.
+    return groups.repartition(*key, "i", "j").groupBy(*key, "i", "j").applyInArrow(compare, "node long, others long, low long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
