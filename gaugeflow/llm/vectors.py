@@ -170,7 +170,8 @@ def similar_vectors(vectors: DataFrame, threshold: float, probes: int = 8, block
     )
     key = ["size", "table", "cell"]
     full = placed.groupBy(*key).count().filter(F.col("count") > block)
-    parts = full.select(*key, F.ceil(F.col("count") / block).cast("int").alias("parts"))
+    # Stored, so that Spark knows how few full cells there are and joins them without a shuffle.
+    parts = stored(full.select(*key, F.ceil(F.col("count") / block).cast("int").alias("parts")), "full-cells")
     n = F.coalesce("parts", F.lit(1))
     part = F.pmod(F.xxhash64("node"), n).cast("int")
     # Part i meets part j in the group (i, j): its own vectors on the left, all of the other's on the right.
