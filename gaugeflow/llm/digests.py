@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,7 +162,7 @@ COLUMNS = {
     "doc_id": "long", "n_chars": "long", "edited_sha256": "string", "fingerprint": "string",
     "edited_fingerprint": "string", "near_edited": "double", "near_next": "double",
 }
-PAIRED = COLUMNS | {"edge": "int", "text": "string"}
+PAIRED = COLUMNS | {"edge": "int", "range": "int", "text": "string"}
 ARROW = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}
 
 
@@ -197,17 +198,17 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Results of all documents but the last; the first and the last with their texts."""
-        last = None
+        last, place = None, TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for doc_id, text, (data, level) in zip(batch.column(0).to_pylist(), texts, levels_each(map(padded, texts))):
                 this = doc_id, text, level, filters(data, level, rank)
-                rows.append((*row(*last, text, this[3]), None, None) if last else (doc_id, *[None] * 6, 0, text))
+                rows.append((*row(*last, text, this[3]), None, None, None) if last else (doc_id, *[None] * 6, 0, place, text))
                 last = this
             yield records(rows, PAIRED)
         if last:
-            yield records([(last[0], *[None] * 6, 1, last[1])], PAIRED)
+            yield records([(last[0], *[None] * 6, 1, place, last[1])], PAIRED)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,14 +225,12 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions(F.desc_nulls_last("doc_id"), "text")
     )
     paired = stored(ordered.mapInArrow(pair, ddl(PAIRED)), "digests")
-    # Two rows for each range of documents: few, whatever the number of documents.
-    edges = paired.filter(F.col("edge").isNotNull()).select("doc_id", "edge", "text")
-    line = Window.orderBy(F.desc_nulls_last("doc_id"), "edge")
-    first = edges.filter("edge = 0").orderBy(F.desc_nulls_last("doc_id")).limit(1).select(F.col("text").alias("first_text"))
-    met = (
-        edges.withColumn("following", F.lead("text").over(line))
-        .filter("edge = 1")
-        .join(F.broadcast(first), F.lit(True), "left")
-        .select("doc_id", "text", F.coalesce("following", "first_text").alias("following"))
+    first = paired.filter("edge = 0").select(F.col("range").alias("next_range"), F.col("text").alias("following"))
+    last = paired.filter("edge = 1").select("range", "doc_id", "text")
+    # Only the numbers of the ranges are put in order; the first range follows the last.
+    line = Window.orderBy("range")
+    follows = paired.filter("edge = 1").select(
+        "range", F.coalesce(F.lead("range").over(line), F.first("range").over(line)).alias("next_range")
     )
+    met = last.join(follows, "range").join(first, "next_range").select("doc_id", "text", "following")
     return paired.filter(F.col("edge").isNull()).select(*COLUMNS).unionByName(met.mapInArrow(finish, ddl(COLUMNS)))

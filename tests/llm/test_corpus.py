@@ -220,8 +220,13 @@ def test_personal_data_of_all_rows(docs, texts):
     assert personal.find(docs).filter("base = '' AND spans = ''").count() == len(texts)
 
 
-def test_digests(docs, texts):
-    rows = {r["doc_id"]: r for r in digests.compare_with_next(docs).collect()}
+@pytest.mark.parametrize("one_range", [True, False])
+def test_digests(spark, docs, texts, one_range):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", one_range)
+    try:
+        rows = {r["doc_id"]: r for r in digests.compare_with_next(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     known = [t or "" for t in texts]
     for i, text in enumerate(known):
         following = known[i - 1]  # the next by descending id; the first one wraps round
