@@ -76,9 +76,8 @@ def levels_each(texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def padded(text: str | None) -> np.ndarray:
-    """The text's bytes; a short text gets zeros in front, so that its beginning has windows of its own."""
-    data = (text or "").encode()
-    return np.frombuffer(bytes(WINDOW) + data if len(data) < 4 * WINDOW else data, np.uint8)
+    """The text's bytes after zeros, so that its beginning has windows of its own, however short it is."""
+    return np.frombuffer(bytes(WINDOW) + (text or "").encode(), np.uint8)
 
 
 def features(ranks: np.ndarray) -> np.ndarray:
@@ -189,9 +188,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     def row(doc_id, text, level, chain, following, next_chain):
         new = edited(text, following)
         data = padded(new)
-        # Where neither text was padded, the levels of the part that stays are known already.
-        stays = len(text[:len(text) - len(text) // 3].encode())
-        same = stays - WINDOW + 1 if stays >= 4 * WINDOW else 0
+        # The levels of the part that stays are known already.
+        same = len(text[:len(text) - len(text) // 3].encode()) + 1
         new_chain = filters(data, np.concatenate([level[:same], levels(data[same:])]), rank)
         digest = hashlib.sha256(new.encode()).hexdigest()
         return (doc_id, len(text), digest, as_text(chain), as_text(new_chain), likeness(chain, new_chain), likeness(chain, next_chain))
