@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import os
 import statistics
 from decimal import ROUND_HALF_UP, Decimal
@@ -43,8 +44,8 @@ def groups(rows, key) -> dict:
 
 
 def summary(rows) -> tuple:
-    values = [r["value"] for r in rows]
-    return statistics.fmean(values), min(values), max(values)
+    values = sorted((r["value"] for r in rows), key=lambda v: (v != v, v))  # NaN is the greatest
+    return statistics.fmean(values), values[0], values[-1]
 
 
 @pytest.mark.parametrize("n", [1, 4])
@@ -142,20 +143,90 @@ def test_daily_rollup_of_the_lake_trusts_the_sender(spark, root, parsed):
     assert_same_rows([tuple(r) for r in stream_jobs.lake_ingest_daily_rollup(spark, root).collect()], expected)
 
 
-def test_devices_behind_the_anomalies_of_closed_windows(spark, root, parsed):
+@pytest.fixture(scope="module")
+def closed(spark, root, parsed) -> dict:
+    """The platform's rows in each closed window of a sensor, with their flags.  Every value counts, however far out."""
     (mark,) = jobs.final_watermark(spark, root).collect()
     limits = {r["sensor"]: (r["low_limit"], r["high_limit"]) for r in spark.read.parquet(f"{root}/sensor_rules.parquet").collect()}
 
-    def beyond(r) -> bool:  # the platform keeps every value, however far out of range, and NaN exceeds any limit
+    def beyond(r) -> bool:
         low, high = limits.get(r["sensor"], (None, None))
         return low is not None and r["value"] < low or high is not None and not r["value"] <= high
 
-    flagged = [r for r in parsed if r["value"] is not None and r["event_time"] and beyond(r)]
-    windows = groups(flagged, lambda r: (r["event_time"] - (r["event_time"] - EPOCH) % FIVE, r["sensor"]))
+    rows = [r.asDict() | {"flag": beyond(r)} for r in parsed if r["value"] is not None and r["event_time"]]
+    windows = groups(rows, lambda r: (r["event_time"] - (r["event_time"] - EPOCH) % FIVE, r["sensor"]))
+    return {key: rows for key, rows in windows.items() if key[0] + FIVE <= mark["watermark"]}
+
+
+def test_devices_behind_the_anomalies_of_closed_windows(spark, root, closed):
     expected = []
-    for (start, sensor), rows in windows.items():
-        if start + FIVE <= mark["watermark"]:
-            for source, own in groups(rows, lambda r: r["source"]).items():
-                expected.append((start, sensor, source, len(own), len(rows), len(own) / len(rows)))
+    for (start, sensor), rows in closed.items():
+        flagged = [r for r in rows if r["flag"]]
+        for source, own in groups(flagged, lambda r: r["source"]).items():
+            expected.append((start, sensor, source, len(own), len(flagged), len(own) / len(flagged)))
     assert expected
     assert_same_rows([tuple(r) for r in stream_jobs.anomaly_window_sources(spark, root).collect()], expected)
+
+
+def test_history_of_the_written_windows(spark, root, closed):
+    expected = []
+    for (start, sensor), rows in closed.items():
+        anomalies = None if sensor is None else sum(r["flag"] for r in rows)
+        expected.append((start, start + FIVE, sensor, *summary(rows), len(rows), anomalies))
+    expected.sort(key=lambda r: (r[0], r[2] is None, r[2]))
+    got = [tuple(r) for r in stream_jobs.window_history(spark, root).collect()]
+    assert [(r[0], r[2]) for r in got] == [(r[0], r[2]) for r in expected]
+    assert_same_rows(got, expected)
+
+
+def test_every_record_is_decoded_once(spark, root):
+    def text(data) -> str | None:
+        return None if data is None else bytes(data).decode(errors="replace")
+
+    records = spark.read.parquet(f"{root}/envelopes.parquet").collect()
+    expected = {(r["topic"], r["partition"], r["offset"]): (text(r["key"]), text(r["value"]), r["timestamp"]) for r in records}
+    got = jobs.decode_envelopes(spark, root).collect()
+    assert len(got) == len(expected) < len(records)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected
+
+
+def test_weather_fields_of_every_response(spark, root):
+    names = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "weather_code", "time"]
+    expected = []
+    for r in spark.read.parquet(f"{root}/weather_responses.parquet").collect():
+        try:
+            current = json.loads(r["body"])["current"]
+            fields = [current.get(name) for name in names]
+        except (TypeError, KeyError, ValueError, AttributeError):
+            fields = [None] * 5
+        numbers = [None if v is None else float(v) for v in fields[:3]]
+        expected.append((r["response_id"], r["city"].strip().lower(), *numbers, *fields[3:], r["fetched_at"]))
+    assert_same_rows([tuple(r) for r in jobs.weather_observations(spark, root).collect()], expected)
+
+
+def test_sensors_that_the_catalog_lacks(spark, root, parsed):
+    known = {r["sensor"] for r in spark.read.parquet(f"{root}/sensor_rules.parquet").collect()}
+    expected = []
+    for sensor, rows in groups((r for r in parsed if r["sensor"] is not None and r["sensor"] not in known), lambda r: r["sensor"]).items():
+        times = [r["event_time"] for r in rows if r["event_time"]]
+        expected.append((sensor, len(rows), min(times, default=None), max(times, default=None)))
+    assert expected
+    assert_same_rows([tuple(r) for r in jobs.unknown_sensor_readings(spark, root).collect()], expected)
+
+
+def test_first_rows_of_reports_and_zones(spark, root, curated):
+    place = {(r["partition"], r["offset"]): r for r in sorted(curated, key=lambda r: (r["event_time"] or EPOCH, r["partition"], r["offset"]))}
+
+    def first(n, wanted=lambda r: True) -> list:
+        return [key for key, r in place.items() if wanted(r)][:n]
+
+    def keys(df) -> list:
+        return [(r["partition"], r["offset"]) for r in df.collect()]
+
+    listed = jobs.list_anomalies(spark, root, limit=25)
+    assert keys(listed) == first(25, lambda r: r["is_anomaly"])
+    assert all(r["event_time_text"] == r["event_time"].isoformat(" ", "milliseconds") for r in listed.collect())
+    assert keys(jobs.list_anomalies(spark, root, "humidity")) == first(10, lambda r: r["is_anomaly"] and r["sensor"] == "humidity")
+    assert keys(jobs.first_n_readings(spark, root, "pressure", 90)) == first(90, lambda r: r["sensor"] == "pressure")
+    preview = jobs.zone_preview(spark, root, 40).collect()
+    assert [r.asDict() for r in preview] == [{c: place[key][c] for c in preview[0].__fields__} for key in first(40)]

@@ -58,6 +58,22 @@ def test_late_rows_count_while_their_window_is_open(spark, folder):
     assert sorted((r["offset"], r["key"]) for r in flagged.collect()) == [(i, "temperature") for i in range(6)]
 
 
+def test_running_stream_picks_up_new_files(spark, folder):
+    layout = Layout(f"{folder}/out")
+    land(spark, f"{folder}/in", [record(0, 1, 10.0)])
+    run = run_etl(envelope_stream(spark, f"{folder}/in"), layout, trigger={"processingTime": "200 milliseconds"})
+    try:
+        for offsets in ([0], [0, 1]):
+            for query in run.queries:
+                query.processAllAvailable()
+            assert sorted(r["offset"] for r in spark.read.parquet(layout.zone("flagged")).collect()) == offsets
+            assert all(query.isActive for query in run.queries)
+            land(spark, f"{folder}/in", [record(len(offsets), 2, 20.0)])
+    finally:
+        run.stop()
+    assert not any(query.isActive for query in run.queries)
+
+
 def test_progress_tells_the_watermark_and_the_rows_behind_it(spark, folder, data_dir):
     layout = Layout(f"{folder}/out")
     for rows in ([record(0, 1, 10.0), record(1, 40, 20.0)], [record(2, 2, 30.0), record(3, 39, 5.0)]):
