@@ -10,6 +10,7 @@ import uuid
 
 import pytest
 from conftest import canon_rows
+from helpers import rules
 
 from gaugeflow.operators.windows import closed_windows
 from gaugeflow.plans import jobs, stream_jobs
@@ -146,6 +147,25 @@ def test_stream_writes_exactly_the_closed_windows(spark, data_dir):
     assert canon_rows(streamed.collect()) == canon_rows(closed.collect())
 
 
+REPLAYS = [
+    stream_jobs.first_n_windows,
+]
+
+
+@pytest.mark.parametrize("replay", REPLAYS, ids=lambda job: job.__name__)
+def test_replay_writes_few_files_and_keeps_no_state_for_records(spark, folder, monkeypatch, replay):
+    monkeypatch.setattr(stream_jobs, "fresh_dir", lambda spark, name: f"{folder}/out")
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, name: f"{folder}/out")
+    records = [record(i, i % 50, 50.0 + i) for i in range(60)]
+    land(spark, f"{folder}/envelopes.parquet", [*records, *records[:9]])
+    rules(spark).write.parquet(f"{folder}/sensor_rules.parquet")
+    assert replay(spark, folder).count() > 0
+    for zone in {"parsed", "raw", "curated"} & set(os.listdir(f"{folder}/out")):
+        (files,) = [names for path, _, names in os.walk(f"{folder}/out/{zone}") if "=" in os.path.basename(path) and names]
+        assert len([name for name in files if name.startswith("part-")]) == 1
+        assert not os.path.exists(f"{folder}/out/_checkpoints/{zone}/state")
+
+
 def test_alerts_are_not_repeated(spark, data_dir, folder):
     root = os.path.join(data_dir, "sf0.001")
     assert jobs.alerting_consumer(spark, root, group="new-group", state_dir=folder).count() > 0
