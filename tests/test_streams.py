@@ -150,6 +150,7 @@ def test_stream_writes_exactly_the_closed_windows(spark, data_dir):
 REPLAYS = [
     stream_jobs.first_n_windows,
     stream_jobs.three_zone_platform,
+    stream_jobs.anomaly_window_sources,
 ]
 
 
