@@ -151,6 +151,7 @@ REPLAYS = [
     stream_jobs.first_n_windows,
     stream_jobs.three_zone_platform,
     stream_jobs.anomaly_window_sources,
+    stream_jobs.window_history,
 ]
 
 
