@@ -152,6 +152,7 @@ REPLAYS = [
     stream_jobs.three_zone_platform,
     stream_jobs.anomaly_window_sources,
     stream_jobs.window_history,
+    stream_jobs.reconcile_platform_zones,
 ]
 
 
