@@ -89,12 +89,9 @@ def quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_zone_by_ingestion_hour(spark: SparkSession, root: str) -> DataFrame:
     """Stream the main topic into the raw JSON zone by ingestion hour; read it back."""
-    from gaugeflow.plans.pipelines import Layout, run_lake
-    from gaugeflow.streaming.stream import envelope_stream
+    from gaugeflow.plans.stream_jobs import replay_lake
 
-    prepare(spark)
-    layout = Layout(fresh_dir(spark, "lake"))
-    run_lake(envelope_stream(spark, table_path(root, "envelopes")), layout).wait()
+    layout = replay_lake(spark, root)
     return read_zone(spark, layout.zone("raw"), RAW_SCHEMA, fmt="json").select(*RAW_SCHEMA.fieldNames())
 
 

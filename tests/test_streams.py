@@ -153,6 +153,7 @@ REPLAYS = [
     stream_jobs.anomaly_window_sources,
     stream_jobs.window_history,
     stream_jobs.reconcile_platform_zones,
+    jobs.raw_zone_by_ingestion_hour,
 ]
 
 
