@@ -154,6 +154,7 @@ REPLAYS = [
     stream_jobs.window_history,
     stream_jobs.reconcile_platform_zones,
     jobs.raw_zone_by_ingestion_hour,
+    stream_jobs.lake_ingest_daily_rollup,
 ]
 
 
