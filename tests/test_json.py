@@ -32,6 +32,23 @@ def test_typed_fields_respect_json_types(spark):
         assert got[i] == expected, text
 
 
+# Made-up payloads that Spark's own reader takes for something else.
+DOUBTFUL = [
+    '{"sensor": true, "value": "NaN"}', '{"sensor": "true", "value": NaN}', '{"sensor": "5", "value": -0.0}',
+    '{"sensor": {"a": 1}, "value": 0}', '{"sensor": "[x", "value": -Infinity}', '{"value": 5, "value": "x"}',
+    '{"sensor": "t"}],"objects":[{"sensor": "u"}', '{"sensor": "t", "timestamp": 9223372036854775808}', None,
+]
+
+
+def test_exploded_fields_equal_those_typed_from_variants(spark):
+    texts = [text for text, _ in CASES] + DOUBTFUL
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, payload string")
+    parsed = J.typed_fields(F.col("payload"), SCHEMA)
+    strict = df.select("id", J.parse_object(F.col("payload"), SCHEMA).isNotNull().alias("ok"), *(parsed[n].alias(n) for n in SCHEMA))
+    fast = J.explode_typed(df, "payload", SCHEMA, flag="ok").drop("payload")
+    assert sorted(map(repr, fast.collect())) == sorted(map(repr, strict.collect()))
+
+
 def test_nan_is_a_number(spark):
     df = spark.createDataFrame([('{"value": NaN}',)], "payload string")
     (row,) = df.select(J.typed_fields(F.col("payload"), {"value": "double"}).alias("r")).collect()
