@@ -172,6 +172,16 @@ def test_replay_writes_few_files_and_keeps_no_state_for_records(spark, folder, m
         assert not os.path.exists(f"{folder}/out/_checkpoints/{zone}/state")
 
 
+def test_platform_zones_share_one_parse(spark, folder, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "fresh_dir", lambda spark, name: f"{folder}/out")
+    land(spark, f"{folder}/envelopes.parquet", [record(i, i, 50.0) for i in range(20)])
+    rules(spark).write.parquet(f"{folder}/sensor_rules.parquet")
+    stream_jobs.replay_platform(spark, folder)
+    source = spark.read.parquet(f"{folder}/out/unique/records/*")
+    assert source.schema["value"].dataType.simpleString() == "double"
+    assert {"sensor", "timestamp", "event_time"} <= set(source.columns) and "key" not in source.columns
+
+
 def test_alerts_are_not_repeated(spark, data_dir, folder):
     root = os.path.join(data_dir, "sf0.001")
     assert jobs.alerting_consumer(spark, root, group="new-group", state_dir=folder).count() > 0
