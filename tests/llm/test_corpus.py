@@ -290,6 +290,34 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("names, schedules", [
+    ("a", mixing.SCHEDULES),
+    ("ab", mixing.SCHEDULES),
+    ("abcd", mixing.SCHEDULES),
+    ("ab", ((0.0, 2.0), (1.0, 1.0))),
+])
+def test_positions_are_shares_of_the_whole_mix(spark, names, schedules):
+    """Also where the weights do not add up to the same at all times, or one starts at zero."""
+    rows = [(i, "w " * (i % 5), names[i % len(names)]) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    takes = [(t["position"], t["words"], r["source"]) for r in mixing.mix(table, schedules, 1.0).collect() for t in r["takes"]]
+    total, before = sum(words for _, words, _ in takes), 0
+    for position, words, _ in sorted(takes):
+        assert position == pytest.approx((before + words / 2) / total, abs=0.02)
+        before += words
+    if len(names) > 1:  # the first two sources share the words by their weights, early and late
+        for time, part in enumerate([sorted(takes)[:len(takes) // 20], sorted(takes)[-len(takes) // 20:]]):
+            given = [sum(words for _, words, source in part if source == name) for name in names[:2]]
+            weights = [schedule[time] for schedule in schedules[:2]]
+            assert given[0] / sum(given) == pytest.approx(weights[0] / sum(weights), abs=0.08)
+
+
+def test_a_source_without_words_may_start_at_weight_zero(spark):
+    table = spark.createDataFrame([(1, " ", "a"), (2, None, "a"), (3, "w w", "b")], "doc_id long, text string, source string")
+    taken = {r["doc_id"]: r["taken"] for r in mixing.mix(table, ((0.0, 2.0), (1.0, 1.0))).collect()}
+    assert taken == {1: 0, 2: 0, 3: 3}
+
+
 def test_rows_without_an_id_or_with_a_repeated_one(spark):
     package_on_workers(spark)
     rng = random.Random(7)
